@@ -12,14 +12,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postsearch.functions.entities import hashtags, mentions
-from postsearch.operators import drilldown, entities, ingest, metrics, profiles
+from postsearch.operators import approx, drilldown, entities, graph, ingest, metrics, profiles
 from postsearch.operators.requests import validate_requests
 from postsearch.operators.search import (
     filter_keyword, filter_user_name, sort_order, top_k)
+from postsearch.plans import batch_search
 from postsearch.plans.cards import result_cards
 from postsearch.plans.search import SearchQuery, matching_posts, rank_hits, search
 from postsearch.schemas import REQUEST_PARAMS, TWEET_COLUMNS, USER_COLUMNS
-from postsearch.session import use_utc
+from postsearch.session import ensure_checkpoint_dir, use_utc
 from postsearch.sources import tables
 
 # The flagship search: posts containing 'the' between 5 and 25 September 2022,
@@ -327,3 +328,45 @@ def scan_tweet_table_job(spark: SparkSession, base_dir: str) -> DataFrame:
 def scan_user_documents_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """The whole profile collection with the declared 14-field schema."""
     return _load(spark, base_dir, "user_docs")
+
+
+# ---------------------------------------------------------------- approximate
+
+def approx_top_hashtags_job(spark: SparkSession, base_dir: str, n: int = 20) -> DataFrame:
+    return approx.approx_top_hashtags(_load(spark, base_dir, "tweet"), n)
+
+
+def approx_distinct_authors_per_hashtag_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return approx.approx_distinct_authors_per_hashtag(_load(spark, base_dir, "tweet"))
+
+
+def approx_distinct_retweeters_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return approx.approx_distinct_retweeters(_load(spark, base_dir, "tweet"))
+
+
+def approx_engagement_quantiles_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return approx.approx_engagement_quantiles(_load(spark, base_dir, "tweet"))
+
+
+# ---------------------------------------------------------------- graph
+
+def user_influence_rank_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """PageRank of accounts where reposting passes influence to the author."""
+    ensure_checkpoint_dir(spark)
+    pairs = metrics.retweet_user_pairs(_load(spark, base_dir, "tweet"))
+    return graph.influence_rank(pairs)
+
+
+def user_retweet_components_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Communities of accounts connected by reposts, ignoring direction."""
+    ensure_checkpoint_dir(spark)
+    pairs = metrics.retweet_user_pairs(_load(spark, base_dir, "tweet"))
+    return graph.connected_components(pairs)
+
+
+# ---------------------------------------------------------------- batch search
+
+def search_batch_job(spark: SparkSession, base_dir: str, limit: int = 100) -> DataFrame:
+    """Top hits of every valid submitted search request."""
+    tweets, users, requests = _load(spark, base_dir, "tweet", "user_docs", "search_requests")
+    return batch_search.search_batch(tweets, users, requests, limit)

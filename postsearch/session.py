@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -13,20 +14,32 @@ def use_utc(spark: SparkSession) -> None:
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder, as named in ``spark.checkpoint.dir``.
+    """The cluster's shared checkpoint folder.
 
-    Jobs write intermediate tables, stream checkpoints and snapshots below it so
-    that every executor can reach them and they survive executor loss.
+    Read from ``spark.checkpoint.dir`` (or a checkpoint folder already set on
+    the SparkContext).  Jobs write stream checkpoints, snapshots and
+    lineage-cutting checkpoints below it, so every executor can reach them and
+    they survive executor loss.  Only a local-mode session without the setting
+    falls back to a fresh temporary folder on this machine.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    path = sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not path:
-        path = spark.sparkContext.getCheckpointDir()
-    if not path:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a shared folder")
+        if not sc.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
+        path = tempfile.mkdtemp(prefix="postsearch-")
+        sc.setCheckpointDir(path)
     return path.rstrip("/")
 
 
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """Make ``DataFrame.checkpoint()`` write below the shared folder; return it."""
+    path = shared_dir(spark)
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(path)
+    return path
+
+
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
-    """A fresh, unique folder under the shared folder for one run of a job."""
+    """A fresh, unique folder name under the shared folder for one run of a job."""
     return f"{shared_dir(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
