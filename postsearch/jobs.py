@@ -16,11 +16,11 @@ from postsearch.operators import approx, drilldown, entities, graph, ingest, met
 from postsearch.operators.requests import validate_requests
 from postsearch.operators.search import (
     filter_keyword, filter_user_name, sort_order, top_k)
-from postsearch.plans import batch_search
+from postsearch.plans import batch_search, saved_results
 from postsearch.plans.cards import result_cards
 from postsearch.plans.search import SearchQuery, matching_posts, rank_hits, search
 from postsearch.schemas import REQUEST_PARAMS, TWEET_COLUMNS, USER_COLUMNS
-from postsearch.session import ensure_checkpoint_dir, use_utc
+from postsearch.session import ensure_checkpoint_dir, new_work_dir, use_utc
 from postsearch.sources import tables
 
 # The flagship search: posts containing 'the' between 5 and 25 September 2022,
@@ -370,3 +370,16 @@ def search_batch_job(spark: SparkSession, base_dir: str, limit: int = 100) -> Da
     """Top hits of every valid submitted search request."""
     tweets, users, requests = _load(spark, base_dir, "tweet", "user_docs", "search_requests")
     return batch_search.search_batch(tweets, users, requests, limit)
+
+
+def search_saved_result_job(spark: SparkSession, base_dir: str, store: str | None = None,
+                            limit: int = 100) -> DataFrame:
+    """Serve valid requests from saved results; report whose result each used.
+
+    ``store`` is the saved-result table; by default a new one under the shared
+    checkpoint folder.
+    """
+    tweets, users, requests = _load(spark, base_dir, "tweet", "user_docs", "search_requests")
+    store = store or new_work_dir(spark, "saved-results")
+    report, _ = saved_results.serve_requests(tweets, users, requests, store, limit=limit)
+    return report
