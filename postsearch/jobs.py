@@ -16,7 +16,7 @@ from postsearch.operators import approx, drilldown, entities, graph, ingest, met
 from postsearch.operators.requests import validate_requests
 from postsearch.operators.search import (
     filter_keyword, filter_user_name, sort_order, top_k)
-from postsearch.plans import batch_search, saved_results
+from postsearch.plans import batch_search, layout, saved_results
 from postsearch.plans.cards import result_cards
 from postsearch.plans.search import SearchQuery, matching_posts, rank_hits, search
 from postsearch.schemas import REQUEST_PARAMS, TWEET_COLUMNS, USER_COLUMNS
@@ -383,3 +383,14 @@ def search_saved_result_job(spark: SparkSession, base_dir: str, store: str | Non
     store = store or new_work_dir(spark, "saved-results")
     report, _ = saved_results.serve_requests(tweets, users, requests, store, limit=limit)
     return report
+
+
+# ---------------------------------------------------------------- layout
+
+def search_partitioned_job(spark: SparkSession, base_dir: str,
+                           out_dir: str | None = None) -> DataFrame:
+    """Write the lookup layout and report rows per day read back from it."""
+    tweets, users = _load(spark, base_dir, "tweet", "user_docs")
+    out_dir = out_dir or new_work_dir(spark, "layout")
+    paths = layout.write_search_tables(tweets, users, out_dir)
+    return layout.posts_per_day(layout.read_posts_layout(spark, paths["posts"]))
