@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from postsearch.operators.entities import extract_entities
 from postsearch.schemas import TWEET, TWEET_COLUMNS
@@ -39,7 +40,7 @@ def write_search_tables(tweets: DataFrame, users: DataFrame, out_dir: str,
 
 def read_posts_layout(spark: SparkSession, path: str) -> DataFrame:
     """The day-partitioned post table; filters on ``day`` prune folders."""
-    schema = TWEET.add("day", "date")
+    schema = T.StructType(TWEET.fields + [T.StructField("day", T.DateType())])
     return spark.read.schema(schema).parquet(path)
 
 
