@@ -254,7 +254,7 @@ def saved_result_hit_rate_job(spark: SparkSession, base_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- ingest
 
 def _screened(spark: SparkSession, base_dir: str, normalize_literals: bool = False):
-    lines = _load(spark, base_dir, "feed_lines")
+    lines = ingest.spread(_load(spark, base_dir, "feed_lines"))
     return ingest.screen_lines(lines, normalize_literals=normalize_literals)
 
 

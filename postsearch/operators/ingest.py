@@ -70,6 +70,16 @@ def screen_lines(lines: DataFrame, normalize_literals: bool = False) -> DataFram
         original.alias("original"), original_author.alias("original_author"))
 
 
+def spread(lines: DataFrame) -> DataFrame:
+    """Spread an input with fewer partitions than the session's parallelism
+    over all cores before the CPU-heavy parse.  Large inputs already arrive in
+    many file splits and are returned unchanged, so no shuffle is added."""
+    target = lines.sparkSession.sparkContext.defaultParallelism
+    if lines.rdd.getNumPartitions() >= target:
+        return lines
+    return lines.repartition(target)
+
+
 def accepted(screened: DataFrame) -> DataFrame:
     """Screened lines that hold an accepted post."""
     return screened.filter(~F.col("blank") & F.col("reason").isNull())
