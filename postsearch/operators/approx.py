@@ -1,6 +1,6 @@
 """One-pass approximate reports with stated error bounds.
 
-Each aggregate here is a mergeable sketch (HyperLogLog++ for distinct
+Each aggregate here is a mergeable sketch (a theta sketch for distinct
 counts, a quantile summary for percentiles), so partial results are combined
 on the map side and a hot group never ships its raw rows through a shuffle.
 """
@@ -13,13 +13,20 @@ from pyspark.sql import functions as F
 from postsearch.operators.entities import post_tags
 from postsearch.operators.search import top_k
 
-# Relative standard deviation of the distinct-count sketches: 1%, so a 5%
-# error is five standard deviations away.
-DISTINCT_RSD = 0.01
+# Theta sketches keep up to 2**16 hashes: counts up to that size are exact,
+# larger ones have a relative standard error of about 0.4%, so a 5% error is
+# more than ten standard errors away.
+THETA_LG_ENTRIES = 16
 # Accuracy of the quantile summary: rank error at most 1/accuracy of the group.
 QUANTILE_ACCURACY = 10_000
 
 
+def _distinct_estimate(col: str):
+    """Estimated number of distinct non-null values of ``col`` (0 when none)."""
+    sketch = F.theta_sketch_agg(F.col(col), THETA_LG_ENTRIES)
+    return F.coalesce(F.theta_sketch_estimate(sketch), F.lit(0)).cast("double")
+
+
 def approx_top_hashtags(tweets: DataFrame, n: int = 20) -> DataFrame:
     """The ``n`` hashtags carried by most distinct posts.
 
@@ -37,15 +44,14 @@ def approx_distinct_authors_per_hashtag(tweets: DataFrame) -> DataFrame:
     """Per tag, an estimate of its distinct non-null authors (0 when none)."""
     tagged = post_tags(tweets, extra=("user_id",))
     return tagged.groupBy("tag").agg(
-        F.approx_count_distinct("user_id", DISTINCT_RSD).cast("double").alias("est_authors"))
+        _distinct_estimate("user_id").alias("est_authors"))
 
 
 def approx_distinct_retweeters(tweets: DataFrame) -> DataFrame:
     """Per reposted id, an estimate of the distinct accounts reposting it."""
     return (tweets.filter(F.col("retweet_id").isNotNull())
             .groupBy("retweet_id")
-            .agg(F.approx_count_distinct("user_id", DISTINCT_RSD)
-                 .cast("double").alias("est_reposters")))
+            .agg(_distinct_estimate("user_id").alias("est_reposters")))
 
 
 def approx_engagement_quantiles(tweets: DataFrame) -> DataFrame:

@@ -44,3 +44,23 @@ def read_avatar_status(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def read_search_requests(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "search_requests")
+
+
+def read_user_documents(spark: SparkSession, path: str, fmt: str = "json",
+                        options: dict | None = None) -> DataFrame:
+    """Read an exported profile collection with the declared 14-field schema.
+
+    ``fmt`` names any Spark source holding one document per profile (JSON
+    lines by default); nothing is inferred, '' and NULL stay distinct.
+    """
+    return (spark.read.format(fmt).options(**(options or {}))
+            .schema(schemas.USER).load(path).select(*schemas.USER_COLUMNS))
+
+
+def cache_tables(*frames: DataFrame) -> list[DataFrame]:
+    """Opt-in caching of tables shared by many searches in one session.
+
+    Cached tables lose Parquet filter pushdown, so only cache when many
+    different searches follow; call ``unpersist()`` when done.
+    """
+    return [df.persist() for df in frames]
