@@ -108,8 +108,15 @@ def search(tweets: DataFrame, users: DataFrame, q: SearchQuery) -> DataFrame:
     without a visible profile), ``retweets`` (every stored repost, newest
     first, NULL when none) and ``timeline`` (the author's distinct matching
     posts, newest first, NULL when the author id is NULL).
+
+    The k hit rows are persisted for reuse by the drill-downs; Spark drops
+    them when the tables they come from are rewritten through Spark, and
+    ``spark.catalog.clearCache()`` releases them.
     """
-    hits = rank_hits(tweets, users, q)
+    # The k hits feed the profile, repost and timeline lookups.  Persisting
+    # these k rows (bounded by the limit) lets all of them reuse one ranking
+    # pass over the matches; if an executor is lost they are recomputed.
+    hits = rank_hits(tweets, users, q).persist()
     hit_ids = F.broadcast(hits.select("tweet_id"))
     retweets = drilldown.retweet_rollup(tweets, users, originals=hit_ids).select(
         F.col("retweet_id").alias("tweet_id"), "retweets")
