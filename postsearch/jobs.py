@@ -15,9 +15,10 @@ from postsearch.functions.entities import hashtags, mentions
 from postsearch.operators import approx, drilldown, entities, graph, ingest, metrics, profiles
 from postsearch.operators.requests import validate_requests
 from postsearch.operators.search import (
-    filter_keyword, filter_user_name, sort_order, top_k)
+    filter_keyword, filter_time_range, filter_user_name, sort_order, top_k)
 from postsearch.plans import batch_search, layout, saved_results
-from postsearch.plans.cards import result_cards
+from postsearch.plans.cards import result_cards, timeline_without_self
+from postsearch.functions.timestamps import parse_feed_timestamp
 from postsearch.plans.search import SearchQuery, matching_posts, rank_hits, search
 from postsearch.schemas import REQUEST_PARAMS, TWEET_COLUMNS, USER_COLUMNS
 from postsearch.session import ensure_checkpoint_dir, new_work_dir, use_utc
@@ -394,3 +395,163 @@ def search_partitioned_job(spark: SparkSession, base_dir: str,
     out_dir = out_dir or new_work_dir(spark, "layout")
     paths = layout.write_search_tables(tweets, users, out_dir)
     return layout.posts_per_day(layout.read_posts_layout(spark, paths["posts"]))
+
+
+# ---------------------------------------------------------------- operator views
+# Each step of the flagship plan and of ingest, run alone over whole tables,
+# so it can be inspected, tested and reused on its own.
+
+def scan_json_lines_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every capture line decoded: position, whether it holds a post, why not,
+    and the post's id, author and UTC time when it does."""
+    screened = _screened(spark, base_dir)
+    ok = ~F.col("blank") & F.col("reason").isNull()
+    return screened.select(
+        "file_name", "line_no", "arrived_at", "blank", "reason", ok.alias("accepted"),
+        F.when(ok, F.col("post.tweet_id")).alias("tweet_id"),
+        F.when(ok, F.col("post.user_id")).alias("user_id"),
+        F.when(ok, F.col("post.created_at")).alias("created_at"))
+
+
+def project_users_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The author profile of every accepted capture line (14 fields)."""
+    return ingest.accepted(_screened(spark, base_dir)).select("author.*")
+
+
+def project_tweets_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The eleven post fields of every accepted capture line."""
+    return ingest.posts(_screened(spark, base_dir)).drop("retweet_id")
+
+
+def parse_feed_timestamps_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Post and author dates of every line as typed and as UTC timestamps
+    (NULL when the text is not a real date in the feed format)."""
+    lines = _load(spark, base_dir, "feed_lines")
+    v = F.try_parse_json("value")
+    raw = lines.select("file_name", "line_no",
+                       F.try_variant_get(v, "$.created_at", "string").alias("created_at_text"),
+                       F.try_variant_get(v, "$.user.created_at", "string").alias("user_created_at_text"))
+    return raw.select("*", parse_feed_timestamp(F.col("created_at_text")).alias("created_at"),
+                      parse_feed_timestamp(F.col("user_created_at_text")).alias("user_created_at"))
+
+
+def filter_user_name_job(spark: SparkSession, base_dir: str, username: str = "ea") -> DataFrame:
+    """Every profile whose display name contains ``username`` (LIKE)."""
+    return filter_user_name(_load(spark, base_dir, "user_docs"), username)
+
+
+def filter_time_range_job(spark: SparkSession, base_dir: str,
+                          query: SearchQuery = FLAGSHIP) -> DataFrame:
+    """Every post inside the search's time bounds, both ends inclusive."""
+    return filter_time_range(_load(spark, base_dir, "tweet"), query.start, query.end)
+
+
+def join_match_authors_job(spark: SparkSession, base_dir: str,
+                           query: SearchQuery = FLAGSHIP) -> DataFrame:
+    """Every matching post with its author's profile (NULL without one)."""
+    tweets, users = _load(spark, base_dir, "tweet", "user_docs")
+    return matching_posts(tweets, query).join(users.withColumnRenamed(
+        "created_at", "user_created_at"), "user_id", "left")
+
+
+def join_retweeter_names_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every stored repost with its author's name and handle."""
+    tweets, users = _load(spark, base_dir, "tweet", "user_docs")
+    reposts = tweets.filter(F.col("retweet_id").isNotNull()).select(
+        "retweet_id", "tweet_id", "user_id", "created_at", "text")
+    return drilldown.reposts_with_names(reposts, users)
+
+
+def join_retweet_rollup_job(spark: SparkSession, base_dir: str,
+                            query: SearchQuery = FLAGSHIP) -> DataFrame:
+    """Every matching post with the rollup of its stored reposts (NULL when none)."""
+    tweets, users = _load(spark, base_dir, "tweet", "user_docs")
+    matches = matching_posts(tweets, query).select(*TWEET_COLUMNS)
+    rollup = drilldown.retweet_rollup(tweets, users, originals=matches.select("tweet_id"))
+    return matches.join(rollup.withColumnRenamed("retweet_id", "tweet_id"), "tweet_id", "left")
+
+
+def join_same_author_job(spark: SparkSession, base_dir: str,
+                         query: SearchQuery = FLAGSHIP) -> DataFrame:
+    """Matching posts by the authors of the search's hits (the timeline input)."""
+    tweets, users = _load(spark, base_dir, "tweet", "user_docs")
+    hits = rank_hits(tweets, users, query)
+    return matching_posts(tweets, query).join(
+        F.broadcast(hits.select("user_id").distinct()), "user_id", "left_semi")
+
+
+def distinct_timeline_job(spark: SparkSession, base_dir: str,
+                          query: SearchQuery = FLAGSHIP) -> DataFrame:
+    """Distinct timeline entries of all matches; tweet_id is not compared."""
+    matches = matching_posts(_load(spark, base_dir, "tweet"), query)
+    return matches.select("user_id", *drilldown.TIMELINE_FIELDS).distinct()
+
+
+def join_author_timeline_job(spark: SparkSession, base_dir: str,
+                             query: SearchQuery = FLAGSHIP) -> DataFrame:
+    """The search's hits with their authors' timelines attached."""
+    tweets, users = _load(spark, base_dir, "tweet", "user_docs")
+    hits = rank_hits(tweets, users, query)
+    timelines = drilldown.author_timelines(
+        matching_posts(tweets, query), authors=F.broadcast(hits.select("user_id")))
+    return hits.join(timelines, "user_id", "left").select(
+        "rank", "tweet_id", "user_id", "entries", "timeline")
+
+
+def top_k_results_job(spark: SparkSession, base_dir: str,
+                      query: SearchQuery = FLAGSHIP) -> DataFrame:
+    """The search's ranked hits with profile columns, before drill-downs."""
+    tweets, users = _load(spark, base_dir, "tweet", "user_docs")
+    return rank_hits(tweets, users, query)
+
+
+def first_page_job(spark: SparkSession, base_dir: str, query: SearchQuery = FLAGSHIP,
+                   page_size: int = 15) -> DataFrame:
+    """Ranks 1..page_size of the full search result."""
+    return search_job(spark, base_dir, query).filter(F.col("rank") <= page_size)
+
+
+def timeline_without_self_job(spark: SparkSession, base_dir: str,
+                              query: SearchQuery = FLAGSHIP) -> DataFrame:
+    """Each hit's timeline minus its first entry with the hit's own text."""
+    res = search_job(spark, base_dir, query)
+    return res.select("rank", "tweet_id", timeline_without_self(
+        F.coalesce("timeline", F.array().cast(res.schema["timeline"].dataType)),
+        F.col("text")).alias("timeline"))
+
+
+def card_flags_job(spark: SparkSession, base_dir: str, query: SearchQuery = FLAGSHIP) -> DataFrame:
+    """Per hit: whether the author is verified and whether it has stored reposts."""
+    res = search_job(spark, base_dir, query)
+    return res.select("rank", "tweet_id",
+                      F.coalesce("verified", F.lit(False)).alias("verified"),
+                      F.coalesce(F.size("retweets") > 0, F.lit(False)).alias("has_retweets"))
+
+
+def top_users_job(spark: SparkSession, base_dir: str, n: int = 10) -> DataFrame:
+    """Both top-user reports in one table: by followers and by stored posts."""
+    tweets, users = _load(spark, base_dir, "tweet", "user_docs")
+    a = metrics.top_users_by_followers(users, n).select(
+        F.lit("followers").alias("by"), "rank", "user_id", "screen_name",
+        F.col("followers_count").alias("value"))
+    b = metrics.top_users_by_tweets(tweets, users, n).select(
+        F.lit("posts").alias("by"), "rank", "user_id", "screen_name", F.col("posts").alias("value"))
+    return a.unionByName(b)
+
+
+def top_tweets_job(spark: SparkSession, base_dir: str, n: int = 10) -> DataFrame:
+    """Both top-post reports in one table: by captured counter and by stored reposts."""
+    tweets = _load(spark, base_dir, "tweet")
+    a = metrics.top_tweets_by_retweet_count(tweets, n).select(
+        F.lit("retweet_count").alias("by"), "rank", "tweet_id", F.col("retweet_count").alias("value"))
+    b = metrics.top_tweets_by_stored_retweets(tweets, n).select(
+        F.lit("stored_retweets").alias("by"), "rank", "tweet_id",
+        F.col("stored_retweets").alias("value"))
+    return a.unionByName(b)
+
+
+def search_cached_tables_job(spark: SparkSession, base_dir: str,
+                             query: SearchQuery = FLAGSHIP) -> DataFrame:
+    """The search over tables cached for a session of many searches."""
+    tweets, users = tables.cache_tables(*_load(spark, base_dir, "tweet", "user_docs"))
+    return search(tweets, users, query)
