@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 CHECK_EVERY = 5
 
 
-def influence_rank(pairs: DataFrame, damping: float = 0.85, tol: float = 1e-7,
+def influence_rank(pairs: DataFrame, damping: float = 0.85, tol: float = 1e-5,
                    max_iter: int = 200) -> DataFrame:
     """Weighted PageRank with dangling-node redistribution.
 
@@ -23,7 +23,9 @@ def influence_rank(pairs: DataFrame, damping: float = 0.85, tol: float = 1e-7,
     score(v) = (1-d)/N + d * (sum_u score(u) w(u,v)/W(u) + dangling/N), where
     ``dangling`` is the total score of nodes without outgoing edges.  Scores
     sum to 1.  Iterates until the largest relative change of a score over the
-    last iteration is below ``tol`` (checked at every checkpoint).
+    last iteration is below ``tol`` (checked every few iterations); the
+    remaining error is then below about ``tol * d / (1 - d)``, under 1e-4
+    relative for the default.
     """
     edges = (pairs.filter(F.col("user_id") != F.col("author_id"))
              .select(F.col("user_id").alias("src"), F.col("author_id").alias("dst"),
