@@ -1,6 +1,7 @@
 """Run one job from the command line and write its result as Parquet.
 
-    spark-submit -m postsearch search /data/microblog --out /results/search
+    spark-submit --py-files postsearch.zip postsearch/__main__.py search /data/microblog \
+        --out /results/search
     python -m postsearch top_mentions /data/microblog --show 10
 
 Job names are the ``<name>_job`` functions of :mod:`postsearch.jobs`.
