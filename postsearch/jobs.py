@@ -234,22 +234,26 @@ def validate_search_requests_job(spark: SparkSession, base_dir: str) -> DataFram
 
 
 def saved_result_hit_rate_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    """How often valid requests repeat an identical earlier request exactly."""
+    """How often valid requests repeat an identical earlier request exactly.
+
+    One aggregation: a parameter tuple is encoded as JSON with NULLs kept, so
+    distinct encodings are distinct tuples, NULL equal to NULL.
+    """
     requests = _load(spark, base_dir, "search_requests")
     checked = validate_requests(requests)
-    totals = checked.agg(
+    params = F.to_json(F.struct(*REQUEST_PARAMS), {"ignoreNullFields": "false"})
+    agg = checked.agg(
         F.count(F.lit(1)).alias("requests"),
-        F.sum(F.col("valid").cast("bigint")).alias("valid_requests"))
-    distinct = (checked.filter("valid").select(*REQUEST_PARAMS).distinct()
-                .agg(F.count(F.lit(1)).alias("distinct_searches")))
-    both = totals.join(distinct, how="inner")
-    valid = F.coalesce(F.col("valid_requests"), F.lit(0)).cast("bigint")
-    hits = (valid - F.col("distinct_searches")).cast("bigint")
-    return both.select(
-        F.col("requests").cast("bigint").alias("requests"), valid.alias("valid_requests"),
+        F.coalesce(F.sum(F.col("valid").cast("bigint")), F.lit(0)).alias("valid_requests"),
+        F.count_distinct(F.when(F.col("valid"), params)).alias("distinct_searches"))
+    hits = (F.col("valid_requests") - F.col("distinct_searches")).cast("bigint")
+    return agg.select(
+        F.col("requests").cast("bigint").alias("requests"),
+        F.col("valid_requests").cast("bigint").alias("valid_requests"),
         F.col("distinct_searches").cast("bigint").alias("distinct_searches"),
         hits.alias("saved_hits"),
-        F.when(valid > 0, hits / valid).otherwise(F.lit(0.0)).cast("double").alias("hit_rate"))
+        F.when(F.col("valid_requests") > 0, hits / F.col("valid_requests"))
+        .otherwise(F.lit(0.0)).cast("double").alias("hit_rate"))
 
 
 # ---------------------------------------------------------------- ingest

@@ -46,16 +46,16 @@ def influence_rank(pairs: DataFrame, damping: float = 0.85, tol: float = 1e-5,
     for i in range(1, max_iter + 1):
         contrib = (edges.join(ranks.select(F.col("node").alias("src"), "score"), "src")
                    .groupBy("dst").agg(F.sum(F.col("score") * F.col("p")).alias("c")))
-        dangling = (ranks.filter(~F.col("has_out"))
-                    .agg(F.coalesce(F.sum("score"), F.lit(0.0)).alias("dangling")))
+        # Total score of nodes without outgoing edges: one number per
+        # iteration, read back and used as a literal.
+        dangling = ranks.filter(~F.col("has_out")).agg(F.sum("score")).first()[0] or 0.0
         new = (ranks.join(contrib, ranks["node"] == contrib["dst"], "left")
-               .join(F.broadcast(dangling), how="inner")
                .select("node", "has_out",
                        (F.lit((1.0 - damping) / n)
                         + F.lit(damping) * (F.coalesce("c", F.lit(0.0))
-                                            + F.col("dangling") / F.lit(n))).alias("score"),
+                                            + F.lit(dangling / n))).alias("score"),
                        F.col("score").alias("_old")))
-        # Each step refers to the previous ranks three times, so the plan
+        # Each step refers to the previous ranks twice, so the plan
         # would grow geometrically without a checkpoint per iteration.
         new = new.checkpoint()
         ranks = new.drop("_old")
