@@ -559,3 +559,16 @@ def search_cached_tables_job(spark: SparkSession, base_dir: str,
     """The search over tables cached for a session of many searches."""
     tweets, users = tables.cache_tables(*_load(spark, base_dir, "tweet", "user_docs"))
     return search(tweets, users, query)
+
+
+# ---------------------------------------------------------------- more reports
+
+def profile_history_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Distinct profile snapshots per account in the capture lines, with sightings."""
+    return ingest.profile_history(_screened(spark, base_dir))
+
+
+def hashtag_daily_top_posts_job(spark: SparkSession, base_dir: str, n: int = 10) -> DataFrame:
+    """Each day's most reposted posts carrying the most used hashtag."""
+    tweets = _load(spark, base_dir, "tweet")
+    return entities.daily_top_posts(tweets, entities.most_used_hashtag(tweets), n)

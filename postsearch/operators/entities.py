@@ -57,3 +57,24 @@ def most_used_hashtag(tweets: DataFrame) -> DataFrame:
     pairs = post_tags(tweets, extra=()).distinct()
     counts = pairs.groupBy("tag").agg(F.count(F.lit(1)).alias("posts"))
     return counts.orderBy(F.col("posts").desc(), F.col("tag").asc()).limit(1).select("tag")
+
+
+def daily_top_posts(tweets: DataFrame, tag: DataFrame, n: int = 10) -> DataFrame:
+    """For the tag in the one-row frame ``tag``: each UTC day's ``n`` posts
+    with the highest repost counter (ties by tweet_id), repeats included.
+
+    The per-day cut runs before the shuffle (window group limit), so a busy
+    day sends at most ``n`` rows per task.
+    """
+    from pyspark.sql import Window
+    from postsearch.schemas import TWEET_COLUMNS
+    rows = (tweets.select(*TWEET_COLUMNS, F.explode(hashtags(F.col("text"))).alias("tag"))
+            .join(F.broadcast(tag), "tag")
+            .withColumn("day", F.to_date("created_at")))
+    w = Window.partitionBy("day").orderBy(
+        F.col("retweet_count").desc_nulls_last(), F.col("tweet_id").asc_nulls_first(),
+        *[F.col(c).asc_nulls_first() for c in TWEET_COLUMNS
+          if c not in ("retweet_count", "tweet_id")])
+    return (rows.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= n)
+            .select("day", "rank", "tag", "tweet_id", "user_id", "created_at", "text",
+                    "retweet_count"))

@@ -191,3 +191,19 @@ def posts_with_embedded(screened: DataFrame, stored: DataFrame) -> DataFrame:
     extra = _null_safe_anti(_null_safe_anti(extra, batch.select("tweet_id")),
                             stored.select("tweet_id"))
     return batch.unionByName(extra)
+
+
+def profile_history(screened: DataFrame) -> DataFrame:
+    """Every distinct profile snapshot seen for an account in accepted lines.
+
+    One row per (user_id, snapshot of the 13 other fields): how many lines
+    carried it and its first and last arrival.  Counter changes make new
+    snapshots, so this is the raw material for audience-growth reports.
+    """
+    rows = post_authors(screened)
+    snap = F.struct(*[F.col(c) for c in USER_COLUMNS[1:]])
+    return (rows.groupBy("user_id", snap.alias("profile"))
+            .agg(F.count(F.lit(1)).alias("lines"),
+                 F.min("arrived_at").alias("first_seen"),
+                 F.max("arrived_at").alias("last_seen"))
+            .select("user_id", "profile.*", "lines", "first_seen", "last_seen"))

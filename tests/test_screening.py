@@ -118,3 +118,14 @@ def test_repeated_line_gives_two_posts_one_profile(spark):
     sc = ingest.screen_lines(lines_df(spark, [line, line]))
     assert ingest.posts(sc).count() == 2
     assert ingest.latest_profiles(sc).count() == 1
+
+
+def test_profile_history_counts_snapshots(spark):
+    # Made-up lines: the same profile twice, then with a new follower count.
+    a = post(id=1, user=dict(USER, followers_count=5))
+    b = post(id=2, user=dict(USER, followers_count=5))
+    c = post(id=3, user=dict(USER, followers_count=6))
+    sc = ingest.screen_lines(lines_df(spark, [json.dumps(a), json.dumps(b), json.dumps(c)]))
+    got = sorted((r["followers_count"], r["lines"], r["first_seen"].second, r["last_seen"].second)
+                 for r in ingest.profile_history(sc).collect())
+    assert got == [(5, 2, 0, 1), (6, 1, 2, 2)]
