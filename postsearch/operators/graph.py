@@ -19,7 +19,8 @@ def influence_rank(pairs: DataFrame, damping: float = 0.85, tol: float = 1e-5,
     """Weighted PageRank with dangling-node redistribution.
 
     ``pairs``: ``(user_id, author_id, reposts)``; self-pairs are ignored.  An
-    edge runs from the reposter to the author with weight ``reposts``.
+    edge runs from the reposter to the author with weight ``reposts``; a node
+    whose outgoing weights sum to 0 is treated as having no outgoing edge.
     score(v) = (1-d)/N + d * (sum_u score(u) w(u,v)/W(u) + dangling/N), where
     ``dangling`` is the total score of nodes without outgoing edges.  Scores
     sum to 1.  Iterates until the largest relative change of a score over the
@@ -27,15 +28,18 @@ def influence_rank(pairs: DataFrame, damping: float = 0.85, tol: float = 1e-5,
     remaining error is then below about ``tol * d / (1 - d)``, under 1e-4
     relative for the default.
     """
-    edges = (pairs.filter(F.col("user_id") != F.col("author_id"))
+    links = (pairs.filter(F.col("user_id") != F.col("author_id"))
              .select(F.col("user_id").alias("src"), F.col("author_id").alias("dst"),
                      F.col("reposts").cast("double").alias("w")))
-    out_w = edges.groupBy("src").agg(F.sum("w").alias("w_total"))
-    edges = (edges.join(out_w, "src")
+    # Every endpoint is a node; an edge of weight 0 carries no influence, so a
+    # node whose outgoing weight is 0 counts as having no outgoing edge.
+    nodes = (links.select(F.col("src").alias("node"))
+             .union(links.select(F.col("dst").alias("node"))).distinct())
+    weighted = links.filter(F.col("w") > 0)
+    out_w = weighted.groupBy("src").agg(F.sum("w").alias("w_total"))
+    edges = (weighted.join(out_w, "src")
              .select("src", "dst", (F.col("w") / F.col("w_total")).alias("p"))
              .checkpoint())
-    nodes = (edges.select(F.col("src").alias("node"))
-             .union(edges.select(F.col("dst").alias("node"))).distinct())
     has_out = out_w.select(F.col("src").alias("node"), F.lit(True).alias("has_out"))
     nodes = nodes.join(has_out, "node", "left").select(
         "node", F.coalesce("has_out", F.lit(False)).alias("has_out")).checkpoint()

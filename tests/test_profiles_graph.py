@@ -101,3 +101,12 @@ def test_components_match_union_find(spark):
         comps.setdefault(find(v), []).append(v)
     want = {v: (min(c), len(c)) for c in comps.values() for v in c}
     assert got == want
+
+
+def test_influence_rank_with_zero_weight_edges(spark):
+    # Made-up pairs: node 3's only outgoing link has weight 0.
+    df = spark.createDataFrame([(1, 2, 2), (3, 2, 0), (2, 1, 1)],
+                               "user_id bigint, author_id bigint, reposts bigint")
+    got = {r["user_id"]: r["score"] for r in graph.influence_rank(df).collect()}
+    assert set(got) == {1, 2, 3}
+    assert sum(got.values()) == pytest.approx(1.0, rel=1e-6)
