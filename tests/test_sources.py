@@ -28,3 +28,13 @@ def test_user_documents_round_trip(spark, data_dir, tmp_path):
     back = read_user_documents(spark, str(tmp_path / "docs"))
     assert back.schema == users.schema
     assert back.exceptAll(users).count() == 0 and users.exceptAll(back).count() == 0
+
+
+def test_data_version_changes_when_files_change(spark, tmp_path):
+    from postsearch.sources.versions import data_version
+    path = str(tmp_path / "t")
+    spark.createDataFrame([(1,)], "x bigint").write.parquet(path)
+    before = data_version(spark.read.parquet(path))
+    assert data_version(spark.read.parquet(path)) == before
+    spark.createDataFrame([(2,)], "x bigint").write.mode("append").parquet(path)
+    assert data_version(spark.read.parquet(path)) != before
