@@ -15,7 +15,7 @@ from postsearch.functions.entities import hashtags, mentions
 from postsearch.operators import approx, drilldown, entities, graph, ingest, metrics, profiles
 from postsearch.operators.requests import validate_requests
 from postsearch.operators.search import (
-    filter_keyword, filter_time_range, filter_user_name, sort_order, top_k)
+    filter_keyword, filter_time_range, filter_user_name, global_rank, sort_order, top_k)
 from postsearch.plans import batch_search, layout, saved_results
 from postsearch.plans.cards import result_cards, timeline_without_self
 from postsearch.functions.timestamps import parse_feed_timestamp
@@ -572,3 +572,11 @@ def hashtag_daily_top_posts_job(spark: SparkSession, base_dir: str, n: int = 10)
     """Each day's most reposted posts carrying the most used hashtag."""
     tweets = _load(spark, base_dir, "tweet")
     return entities.daily_top_posts(tweets, entities.most_used_hashtag(tweets), n)
+
+
+def sort_by_metric_job(spark: SparkSession, base_dir: str,
+                       query: SearchQuery = FLAGSHIP) -> DataFrame:
+    """Every match of the search with its rank under the search's order, no cut."""
+    tweets = _load(spark, base_dir, "tweet")
+    matches = matching_posts(tweets, query).select(*TWEET_COLUMNS)
+    return global_rank(matches, sort_order(query.sort_by, query.ascending))

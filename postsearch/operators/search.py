@@ -67,3 +67,31 @@ def top_k(df: DataFrame, order: list[Column], k: int, rank_col: str = "rank") ->
 def check_sort(sort_by: str, order: str | None = None) -> None:
     if sort_by not in SORT_KEYS:
         raise ValueError(f"unknown sort key {sort_by!r}; expected one of {SORT_KEYS}")
+
+
+def global_rank(df: DataFrame, order: list[Column], rank_col: str = "rank",
+                partitions: int | None = None) -> DataFrame:
+    """Number every row 1..N in ``order`` without funnelling rows into one task.
+
+    Rows are range-partitioned and sorted on ``order`` (so partition i holds
+    only rows before partition i+1), each row takes its position inside its
+    partition, and that layout is checkpointed to the shared folder so it is
+    fixed.  A table of per-partition counts (one row per partition) gives
+    each partition's offset.  ``order`` must be total (add tie-breakers).
+    """
+    from postsearch.session import ensure_checkpoint_dir
+    spark = df.sparkSession
+    ensure_checkpoint_dir(spark)
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    cols = df.columns
+    laid_out = (df.repartitionByRange(n, *order).sortWithinPartitions(*order)
+                .select("*", F.spark_partition_id().alias("_pid"),
+                        F.monotonically_increasing_id().alias("_mid"))
+                .checkpoint())
+    counts = laid_out.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
+    # One row per partition: a single-task window over these rows is bounded.
+    before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("_pid", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
+    local = F.col("_mid") - F.shiftleft(F.col("_pid").cast("bigint"), 33)
+    return (laid_out.join(F.broadcast(offsets), "_pid")
+            .select(*cols, (F.col("_off") + local + 1).alias(rank_col)))
