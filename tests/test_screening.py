@@ -129,3 +129,19 @@ def test_profile_history_counts_snapshots(spark):
     got = sorted((r["followers_count"], r["lines"], r["first_seen"].second, r["last_seen"].second)
                  for r in ingest.profile_history(sc).collect())
     assert got == [(5, 2, 0, 1), (6, 1, 2, 2)]
+
+
+def test_literal_normalisation_at_any_depth(spark):
+    # Made-up post with literal strings nested in objects and arrays.
+    raw = json.dumps(post(entities={"flags": ["true", "x", "null"], "deep": {"k": "false"}},
+                          user=dict(USER, geo_enabled="true"), lang="null"))
+    sc = ingest.screen_lines(lines_df(spark, [raw]), normalize_literals=True)
+    row = ingest.accepted(sc).select("post.lang", "author.geo_enabled").first()
+    assert row["lang"] is None and row["geo_enabled"] is True
+    from postsearch.functions.json_checks import normalize_json_literals
+    from pyspark.sql import functions as F
+    out = spark.createDataFrame([(raw,)], "v string").select(
+        normalize_json_literals(F.col("v")).alias("v")).first()["v"]
+    obj = json.loads(out)
+    assert obj["entities"] == {"flags": [True, "x", None], "deep": {"k": False}}
+    assert set(obj) == set(json.loads(raw))
