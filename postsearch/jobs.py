@@ -21,7 +21,7 @@ from postsearch.plans.cards import result_cards, timeline_without_self
 from postsearch.functions.timestamps import parse_feed_timestamp
 from postsearch.plans.search import SearchQuery, matching_posts, rank_hits, search
 from postsearch.schemas import REQUEST_PARAMS, TWEET_COLUMNS, USER_COLUMNS
-from postsearch.session import ensure_checkpoint_dir, new_work_dir, use_utc
+from postsearch.session import ensure_checkpoint_dir, new_work_dir, prepare_session
 from postsearch.sources import tables
 
 # The flagship search: posts containing 'the' between 5 and 25 September 2022,
@@ -33,7 +33,7 @@ DEFAULT_AVATAR = "default.png"
 
 
 def _load(spark: SparkSession, base_dir: str, *names: str):
-    use_utc(spark)
+    prepare_session(spark)
     out = [tables.read_table(spark, base_dir, n) for n in names]
     return out[0] if len(out) == 1 else out
 

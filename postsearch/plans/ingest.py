@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from postsearch.operators import ingest
 from postsearch.operators.profiles import upsert_profiles, upsert_profiles_by_event
 from postsearch.schemas import USER, USER_COLUMNS
+from postsearch.session import prepare_session
 from postsearch.sources.sinks import append_table, latest_snapshot, write_snapshot
 
 
@@ -50,6 +51,7 @@ def ingest_lines(lines: DataFrame, posts_table: str, profiles_root: str,
     if on_error not in ("quarantine", "fail"):
         raise ValueError(f"unknown on_error {on_error!r}")
     spark = lines.sparkSession
+    prepare_session(spark)
     screened = ingest.screen_lines(ingest.spread(lines)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         rejects = ingest.rejected_lines(screened)

@@ -13,6 +13,14 @@ def use_utc(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.session.timeZone", "UTC")
 
 
+def prepare_session(spark: SparkSession) -> None:
+    """Settings every job relies on: UTC time, and JSON objects with a repeated
+    key parsed the way common JSON readers do (the last value wins) instead of
+    being rejected."""
+    use_utc(spark)
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder.
 

@@ -145,3 +145,12 @@ def test_literal_normalisation_at_any_depth(spark):
     obj = json.loads(out)
     assert obj["entities"] == {"flags": [True, "x", None], "deep": {"k": False}}
     assert set(obj) == set(json.loads(raw))
+
+
+def test_repeated_key_takes_last_value(spark):
+    from postsearch.session import prepare_session
+    prepare_session(spark)
+    # Made-up line whose "text" key appears twice.
+    raw = json.dumps(post(text="first"))[:-1] + ', "text": "second"}'
+    sc = ingest.screen_lines(lines_df(spark, [raw]))
+    assert ingest.posts(sc).first()["text"] == "second"
