@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postsearch.llm import content_sort, cross_parsing
+from postsearch.llm import content_sort, cross_parsing, shingle_join
 from postsearch.session import ensure_checkpoint_dir
 from postsearch.sources.tables import table_path
 
@@ -37,3 +37,8 @@ def language_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return (docs.select("doc_id", held_out.alias("held_out"),
                         cross_parsing.language_of(F.col("text"), docs, model).alias("found"))
             .select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score"))
+
+
+def near_copies_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Components of documents whose 3-word shingles agree to 90 percent or more."""
+    return shingle_join.similar_documents(read_documents(spark, base_dir), size=3, percent=90)
