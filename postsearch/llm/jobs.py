@@ -6,11 +6,14 @@ with production settings to all rows and returns its result.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postsearch.llm import content_sort, cross_parsing, shingle_join
-from postsearch.session import ensure_checkpoint_dir
+from postsearch.llm import (benchmark_scan, content_sort, cross_parsing, license_rules, personal_data,
+                            pseudo_likelihood, reshard, segment_sampling, shingle_join, token_files)
+from postsearch.session import ensure_checkpoint_dir, new_work_dir
 from postsearch.sources.tables import table_path
 
 
@@ -19,12 +22,76 @@ def read_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.read.parquet(table_path(base_dir, "documents"))
 
 
+def token_files_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write the corpus as Huffman-coded token files and summarise what they hold.
+
+    The vocabulary is ``byte_bpe_50k.json`` in the folder that TOKENIZER_DIR names.
+    """
+    folder = new_work_dir(spark, "token-files")
+    token_files.write_token_files(read_documents(spark, base_dir), folder,
+                                  os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    return token_files.read_token_files(spark, folder).select(
+        "doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def licences_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every licence that a document states, with its licence sentences."""
+    return license_rules.licences_of(read_documents(spark, base_dir))
+
+
+def reshard_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Turn 20 shards dealt by source, one of them far too large, into 24 equal ones."""
+    old_shard = F.crc32(F.coalesce("source", F.lit("")).cast("binary")) % 20
+    shards = reshard.reshard(read_documents(spark, base_dir), old_shard, new_work_dir(spark, "shards"))
+    return shards.select("doc_id", "size", F.crc32(F.coalesce("text", F.lit("")).cast("binary")).alias("text_crc32"),
+                         F.lit("bytes").alias("law"), "shard", "slot",
+                         F.lit(None).cast("int").alias("grown_shard"), "old_shard")
+
+
+def benchmark_passages_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document that holds a passage of the benchmark, with the item and place."""
+    return benchmark_scan.find_passages(read_documents(spark, base_dir),
+                                        spark.read.parquet(table_path(base_dir, "benchmark")))
+
+
+def pseudo_likelihood_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How well each document's words can be told from their neighbours."""
+    docs = read_documents(spark, base_dir)
+    network = pseudo_likelihood.train_network(docs)
+    return (docs.select("doc_id", pseudo_likelihood.scored(F.col("text"), docs, network).alias("found"))
+            .select("doc_id", "found.log_prob", "found.n_words",
+                    F.try_divide("found.log_prob", "found.n_words").alias("per_word")))
+
+
+def near_copies_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Components of documents whose 3-word shingles agree to 90 percent or more."""
+    return shingle_join.similar_documents(read_documents(spark, base_dir), size=3, percent=90)
+
+
 def exact_copies_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """For every document, the copy of its text that stays and the number of copies."""
     return content_sort.mark_copies(read_documents(spark, base_dir)).select(
         "row.doc_id", "keep_id", "group_size", "kept", "text_sha256")
 
 
+def personal_data_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Counts and places of the personal data in every document."""
+    rows = read_documents(spark, base_dir).select("doc_id", personal_data.found_in(F.col("text")).alias("found"))
+
+    def joined(spans):
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(
+            ":", span["kind"], span["start"].cast("string"), span["end"].cast("string"))), ",")
+
+    def of_kind(*kinds):
+        return F.filter("found", lambda span: span["kind"].isin(*kinds))
+
+    base = of_kind(*personal_data.ALWAYS)
+    return rows.select(
+        "doc_id", *[F.size(of_kind(kind)).cast("long").alias(f"n_{kind}") for kind in personal_data.ALWAYS],
+        F.sha2(joined(base).cast("binary"), 256).alias("base_sha256"), joined(F.col("found")).alias("spans"),
+        F.array_max("found.score").alias("top_score"))
+
+
 def language_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """For every document its predicted language, learned from two thirds of the labels.
 
@@ -39,6 +106,7 @@ def language_job(spark: SparkSession, base_dir: str) -> DataFrame:
             .select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score"))
 
 
-def near_copies_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Components of documents whose 3-word shingles agree to 90 percent or more."""
-    return shingle_join.similar_documents(read_documents(spark, base_dir), size=3, percent=90)
+def segmentations_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Two distinct sampled segmentations of every document, keyed by ``doc_id``."""
+    return read_documents(spark, base_dir).select("doc_id", segment_sampling.sampled_segmentations(
+        F.col("text"), F.col("doc_id"), segment_sampling.read_model()).alias("samples"))

@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -239,6 +240,11 @@ def sample_texts(texts: pa.Array, keys: np.ndarray, vocabulary: Vocabulary, samp
     return result
 
 
+@cache
+def known_vocabulary(model: bytes) -> Vocabulary:
+    return Vocabulary(model)
+
+
 def read_model(path: str | None = None) -> bytes:
     """A SentencePiece model file; by default ``piece_bpe_32k.model`` in $TOKENIZER_DIR."""
     with open(path or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as file:
@@ -255,17 +261,14 @@ def sampled_segmentations(text: Column, key: Column, model: bytes, samples: int
     ``seed``, ``key`` and the text, so equal rows give equal results and a repeated
     task changes nothing. As in the vocabulary, U+2581 in a text stands for a space.
     """
-    held: list[Vocabulary] = []
-
     @F.arrow_udf(SAMPLE)
     def draw(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        if not held:
-            held.append(Vocabulary(model))
+        vocabulary = known_vocabulary(model)
         for batch, row_keys in batches:
             keys = mix(row_keys.to_numpy(zero_copy_only=False).view(np.uint64), seed + 1)
             done, columns, sizes = 0, ([], [], [], []), []
             for part in text_slices(batch):
-                for found in sample_texts(part, keys[done:done + len(part)], held[0], samples):
+                for found in sample_texts(part, keys[done:done + len(part)], vocabulary, samples):
                     sizes.append(len(found))
                     for column, values in zip(columns, zip(*found)):
                         column.extend(values)
