@@ -34,6 +34,15 @@ BLOCK = 2_000
 #: Hash seeds of the orders that each pair is checked under.
 ORDERS = (1, 2)
 COLUMNS = 4_096
+#: Up to this many document ids (16 bytes each) are broadcast instead of shuffling texts.
+BROADCAST_IDS = 4_000_000
+
+
+def _joinable(ids: DataFrame, path: str) -> DataFrame:
+    """Write a list of ids and read it back, to be broadcast if it is short enough."""
+    ids.write.parquet(path)
+    written = ids.sparkSession.read.parquet(path)
+    return F.broadcast(written) if written.count() <= BROADCAST_IDS else written
 
 
 def _portions(rows: DataFrame, size: int, parts: int) -> DataFrame:
@@ -230,6 +239,7 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
     near = (counts.where((F.col("n_shingles") > 0) & F.col("doc_id").isNotNull()
                          & (F.col("shared") >= _needed(F.col("n_shingles"), percent)))
             .select("doc_id").distinct())
+    near = _joinable(near, f"{folder}/near")
     _sets(docs.join(near, "doc_id", "left_semi"), size).write.parquet(f"{folder}/sets")
     sets = spark.read.parquet(f"{folder}/sets")
     equal = ["key1", "key2"]
@@ -259,7 +269,8 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
                      F.greatest("block", "other").alias("high")))
     links = (distinct.join(tasks, "node").groupBy("group", "low", "high")
              .applyInPandas(_links_in_block(percent), "user_id long, author_id long"))
-    found = connected_components(same.unionByName(links)).select(
+    same.unionByName(links).write.parquet(f"{folder}/links")
+    found = connected_components(spark.read.parquet(f"{folder}/links")).select(
         F.col("user_id").alias("doc_id"), "component_id")
     return counts.join(found, "doc_id", "left").select(
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
@@ -270,4 +281,5 @@ def drop_near_copies(docs: DataFrame, size: int = 5, percent: int = 80) -> DataF
     smallest ``doc_id``. Columns are unchanged; rows without a ``doc_id`` stay."""
     found = similar_documents(docs, size, percent)
     dropped = found.where("component_id < doc_id").select("doc_id").distinct()
+    dropped = _joinable(dropped, new_work_dir(docs.sparkSession, "near-copies"))
     return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
