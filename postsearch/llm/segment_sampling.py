@@ -94,8 +94,7 @@ class Lattices:
         place = np.arange(len(points))
         left = ends[word] - place
         at, trie = place, np.zeros(len(points), dtype=np.int64)
-        edges = []
-        single = np.zeros(len(points), dtype=bool)
+        edges, degree = [], np.zeros(len(points), dtype=np.int64)
         for length in range(1, LONGEST_PIECE + 1):
             key = trie << 21 | points[at + length - 1]
             found = np.searchsorted(vocabulary.steps, key)
@@ -103,34 +102,45 @@ class Lattices:
             at, trie = at[hit], vocabulary.child[found[hit]]
             piece = vocabulary.piece_at[trie]
             ends_here = piece >= 0
-            edges.append((at[ends_here], np.full(ends_here.sum(), length), piece[ends_here]))
+            from_, piece = at[ends_here], piece[ends_here]
             if length == 1:
-                single[at[ends_here]] = True
+                missing = np.ones(len(points), dtype=bool)
+                missing[from_] = False
+                missing = np.flatnonzero(missing)
+                from_ = np.concatenate([from_, missing])
+                piece = np.concatenate([piece, vocabulary.size + points[missing]])
+            edges.append((from_, degree[from_], np.full(len(from_), length), piece))
+            degree[from_] += 1
             longer = left[at] > length
             at, trie = at[longer], trie[longer]
             if not len(at):
                 break
-        missing = np.flatnonzero(~single)
-        edges.append((missing, np.ones(len(missing), dtype=np.int64), vocabulary.size + points[missing]))
-        at, length, self.piece = map(np.concatenate, zip(*edges))
-        source = at + word[at]
-        order = np.lexsort((source, left[at]))
-        at, length, source, self.piece = at[order], length[order], source[order], self.piece[order]
+        # Every position has one edge per length at most, so each edge knows its place.
+        at, rank, length, piece = map(np.concatenate, zip(*edges))
+        first = np.cumsum(degree) - degree
+        slot = first[at] + rank
+        self.piece, self.target = np.empty_like(piece), np.empty_like(piece)
+        self.piece[slot], self.target[slot] = piece, at + word[at] + length
+        source = np.repeat(place + word, degree)
         weight = vocabulary.weight[np.minimum(self.piece, vocabulary.size)]
-        target = source + length
         total = np.zeros(len(points) + len(words))
-        heads = np.flatnonzero(np.diff(source, prepend=-1))
-        levels = np.flatnonzero(np.diff(left[at[heads]], prepend=0)).tolist() + [len(heads)]
+        order = np.argsort(left, kind="stable")
+        held = degree[order]
+        heads = np.cumsum(held) - held
+        walk = np.arange(len(piece)) + np.repeat(first[order] - heads, held)
+        own, target = weight[walk], self.target[walk]
+        levels = np.flatnonzero(np.diff(left[order], prepend=0)).tolist() + [len(order)]
+        bounds = np.append(heads, len(piece))
         for low, high in zip(levels, levels[1:]):
-            first, last = heads[low], heads[high] if high < len(heads) else len(source)
-            total[source[heads[low:high]]] = np.logaddexp.reduceat(
-                weight[first:last] + total[target[first:last]], heads[low:high] - first)
-        log_prob = np.minimum(weight + total[target] - total[source], 0)
-        order = np.argsort(source, kind="stable")
-        self.piece, self.target, self.log_prob = self.piece[order], target[order], log_prob[order]
-        self.first = np.searchsorted(source[order], np.arange(len(total) + 1))
+            start, stop = bounds[low], bounds[high]
+            total[order[low:high] + word[order[low:high]]] = np.logaddexp.reduceat(
+                own[start:stop] + total[target[start:stop]], heads[low:high] - start)
+        self.log_prob = np.minimum(weight + total[self.target] - total[source], 0)
+        leaving = np.zeros(len(total), dtype=np.int64)
+        leaving[place + word] = degree
+        self.first = np.concatenate([[0], np.cumsum(leaving)])
         running = np.cumsum(np.exp(self.log_prob))
-        before = np.concatenate([[0], running])[self.first[source[order]]]
+        before = np.concatenate([[0], running])[self.first[source]]
         self.upto = running - before
         self.upto[self.first[1:][np.diff(self.first) > 0] - 1] = 2.0
 
@@ -233,7 +243,7 @@ def sample_texts(texts: pa.Array, keys: np.ndarray, vocabulary: Vocabulary, samp
     for at, found in enumerate(result):
         bound = opened[at][0][0] if opened[at] else -np.inf
         for one in found:
-            one[0] = vocabulary.plain_ids(one[0])
+            one[0] = vocabulary.plain_ids(one[0]).astype(np.int32)
             one.append(-np.expm1(-np.exp(min(one[1] - bound, 700.0))))
         if not found:
             found.append([np.zeros(0, np.int64), 0.0, limit[at], 1.0])
@@ -268,13 +278,14 @@ def sampled_segmentations(text: Column, key: Column, model: bytes, samples: int
             keys = mix(row_keys.to_numpy(zero_copy_only=False).view(np.uint64), seed + 1)
             done, columns, sizes = 0, ([], [], [], []), []
             for part in text_slices(batch):
+                # Smaller integers, as a batch keeps all its samples until it is complete.
                 for found in sample_texts(part, keys[done:done + len(part)], vocabulary, samples):
                     sizes.append(len(found))
                     for column, values in zip(columns, zip(*found)):
                         column.extend(values)
                 done += len(part)
             ends = np.concatenate([[0], np.cumsum([len(ids) for ids in columns[0]])])
-            ids = np.concatenate([np.zeros(0, np.int64), *columns[0]]).astype(np.int32)
+            ids = np.concatenate([np.zeros(0, np.int32), *columns[0]])
             rows = pa.StructArray.from_arrays(
                 [pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids)),
                  *[pa.array(column, pa.float64()) for column in columns[1:]]],

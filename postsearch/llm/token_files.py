@@ -26,7 +26,9 @@ END_ID = 2
 MAX_BITS = 16
 BLOCK = 512
 #: Pieces of text whose ids a worker remembers.
-REMEMBERED = 600_000
+REMEMBERED = 200_000
+#: Documents packed or unpacked side by side.
+DOCS = 1_000
 #: Distinct pieces encoded in one call.
 GROUP = 1_000
 
@@ -226,9 +228,13 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_path: str) -> None
     @F.arrow_udf("struct<n_tokens:long,bits:binary,marks:array<long>>")
     def pack(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            flat = np.concatenate([np.zeros(0, np.int32), *[np.frombuffer(x.as_buffer(), np.int32) for x in batch]])
             totals = pc.binary_length(batch).to_numpy(zero_copy_only=False).astype(np.int64) // 4
-            bits, marks = code.pack(flat, totals)
+            bits, marks = [], []
+            for start in range(0, len(batch), DOCS):
+                part = [np.frombuffer(x.as_buffer(), np.int32) for x in batch.slice(start, DOCS)]
+                more_bits, more_marks = code.pack(np.concatenate(part), totals[start:start + DOCS])
+                bits += more_bits
+                marks += more_marks
             yield pa.StructArray.from_arrays(
                 [pa.array(totals), pa.array(bits, pa.binary()), pa.array(marks, pa.list_(pa.int64()))],
                 names=["n_tokens", "bits", "marks"])
@@ -248,9 +254,13 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     @F.arrow_udf("binary")
     def unpack(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         for totals, bits, marks in batches:
-            totals = totals.to_numpy(zero_copy_only=False)
-            ids = code.unpack(bits.to_pylist(), [x.values.to_numpy() for x in marks], totals)
-            yield pa.array([x.tobytes() for x in np.split(ids, np.cumsum(totals)[:-1])], pa.binary())
+            totals, values = totals.to_numpy(zero_copy_only=False), []
+            for start in range(0, len(totals), DOCS):
+                part = totals[start:start + DOCS]
+                ids = code.unpack(bits.slice(start, DOCS).to_pylist(),
+                                  [x.values.to_numpy() for x in marks.slice(start, DOCS)], part)
+                values += [x.tobytes() for x in np.split(ids, np.cumsum(part)[:-1])]
+            yield pa.array(values, pa.binary())
 
     docs = spark.read.parquet(f"{folder}/docs")
     # One row per file: the ids in all files before it.
