@@ -21,10 +21,16 @@ MENTION_PATTERN = r"(?:^|[^A-Za-z0-9_])@([A-Za-z0-9_]+)"
 URL_PATTERN = r"(?:^|(?<=\p{IsWhite_Space}))(https?://\P{IsWhite_Space}*)"
 
 
+def simple_lower(text: Column) -> Column:
+    """Lower case, character by character: two capitals have a longer or
+    position-dependent form under full lower-casing."""
+    return F.lower(F.translate(text, "İΣ", "iσ"))
+
+
 def hashtags(text: Column) -> Column:
     """Distinct lower-cased hashtags of a text, as an array (NULL text: NULL)."""
     return F.array_distinct(F.transform(
-        F.regexp_extract_all(text, F.lit(HASHTAG_PATTERN), 1), lambda t: F.lower(t)))
+        F.regexp_extract_all(text, F.lit(HASHTAG_PATTERN), 1), simple_lower))
 
 
 def mentions(text: Column) -> Column:
@@ -40,7 +46,7 @@ def urls(text: Column) -> Column:
 
 def normalize_tag(tag: Column) -> Column:
     """A typed tag as the lower-cased form entities use: one leading '#' dropped."""
-    return F.lower(F.regexp_replace(tag, r"^#", ""))
+    return simple_lower(F.regexp_replace(tag, r"^#", ""))
 
 
 def has_hashtag(text: Column, tag: Column) -> Column:

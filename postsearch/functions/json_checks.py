@@ -57,7 +57,8 @@ def _wrong_kind(v: Column, path: str, kind: str) -> Column:
     """True when the value at ``path`` is neither JSON null nor of ``kind``."""
     js = F.to_json(field(v, path))
     if kind == "int":
-        ok = js.rlike(_INTEGER_JSON)
+        # Stored as 64-bit integers, so a longer number is no valid value.
+        ok = js.rlike(_INTEGER_JSON) & js.try_cast("bigint").isNotNull()
     elif kind == "bool":
         ok = js.isin("true", "false")
     else:

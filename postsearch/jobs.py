@@ -18,11 +18,13 @@ from postsearch.operators.search import (
     filter_keyword, filter_time_range, filter_user_name, global_rank, sort_order, top_k)
 from postsearch.plans import batch_search, layout, saved_results
 from postsearch.plans.cards import result_cards, timeline_without_self
+from postsearch.plans.ingest import ingest_lines
 from postsearch.functions.timestamps import parse_feed_timestamp
-from postsearch.plans.search import SearchQuery, matching_posts, rank_hits, search
-from postsearch.schemas import REQUEST_PARAMS, TWEET_COLUMNS, USER_COLUMNS
+from postsearch.plans.search import SearchQuery, matching_posts, rank_hits, search, visible_profiles
+from postsearch.schemas import REQUEST_PARAMS, TWEET, TWEET_COLUMNS, USER_COLUMNS
 from postsearch.session import ensure_checkpoint_dir, new_work_dir, prepare_session
 from postsearch.sources import tables
+from postsearch.sources.sinks import append_table, latest_snapshot, write_snapshot
 
 # The flagship search: posts containing 'the' between 5 and 25 September 2022,
 # most reposted first, top 100.
@@ -259,7 +261,7 @@ def saved_result_hit_rate_job(spark: SparkSession, base_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- ingest
 
 def _screened(spark: SparkSession, base_dir: str, normalize_literals: bool = False):
-    lines = ingest.spread(_load(spark, base_dir, "feed_lines"))
+    lines = _load(spark, base_dir, "feed_lines")
     return ingest.screen_lines(lines, normalize_literals=normalize_literals)
 
 
@@ -268,9 +270,21 @@ def screen_records_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return ingest.rejected_lines(_screened(spark, base_dir))
 
 
+def _ingested(spark: SparkSession, base_dir: str, **options) -> DataFrame:
+    """Ingest the capture lines into a new folder below the shared one and return
+    the appended posts.  ``tweet`` gets the new posts, ``profiles`` the next
+    profile snapshot and ``quarantine`` the rejected lines; the stored tables
+    are read but not copied."""
+    posts, users = _load(spark, base_dir, "tweet", "user_docs")
+    folder = new_work_dir(spark, "ingest")
+    ingest_lines(_load(spark, base_dir, "feed_lines"), f"{folder}/tweet", f"{folder}/profiles",
+                 f"{folder}/quarantine", stored_posts=posts, initial_profiles=users, **options)
+    return spark.read.schema(TWEET).parquet(f"{folder}/tweet").select(*TWEET_COLUMNS)
+
+
 def ingest_feed_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Post rows ingested from the capture lines, one per accepted line."""
-    return ingest.posts(_screened(spark, base_dir))
+    """Store the capture lines and return the appended posts, one per accepted line."""
+    return _ingested(spark, base_dir)
 
 
 def normalize_literals_job(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -304,25 +318,28 @@ def sink_upsert_users_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """The next profile snapshot: stored profiles updated from the capture lines."""
     users = _load(spark, base_dir, "user_docs")
     incoming = ingest.latest_profiles(_screened(spark, base_dir), version="arrival")
-    return profiles.upsert_profiles(users, incoming).select(*USER_COLUMNS)
+    root = new_work_dir(spark, "profiles")
+    write_snapshot(profiles.upsert_profiles(users, incoming), root)
+    return latest_snapshot(spark, root).select(*USER_COLUMNS)
 
 
 def sink_append_tweets_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """The post table after appending the ingested rows, without deduplication."""
     tweets = _load(spark, base_dir, "tweet")
-    return tweets.select(*TWEET_COLUMNS).unionByName(ingest.posts(_screened(spark, base_dir)))
+    appended = new_work_dir(spark, "appended-posts")
+    append_table(ingest.posts(_screened(spark, base_dir)), appended)
+    return tweets.select(*TWEET_COLUMNS).unionByName(
+        spark.read.schema(TWEET).parquet(appended).select(*TWEET_COLUMNS))
 
 
 def ingest_feed_dedupe_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Ingested rows, one per post id (latest arrival), minus ids already stored."""
-    tweets = _load(spark, base_dir, "tweet")
-    return ingest.new_posts_only(_screened(spark, base_dir), tweets)
+    return _ingested(spark, base_dir, dedupe=True)
 
 
 def ingest_feed_with_embedded_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Ingested rows plus embedded originals held neither by the batch nor the table."""
-    tweets = _load(spark, base_dir, "tweet")
-    return ingest.posts_with_embedded(_screened(spark, base_dir), tweets)
+    return _ingested(spark, base_dir, include_embedded=True)
 
 
 def scan_tweet_table_job(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -454,7 +471,7 @@ def join_match_authors_job(spark: SparkSession, base_dir: str,
                            query: SearchQuery = FLAGSHIP) -> DataFrame:
     """Every matching post with its author's profile (NULL without one)."""
     tweets, users = _load(spark, base_dir, "tweet", "user_docs")
-    return matching_posts(tweets, query).join(users.withColumnRenamed(
+    return matching_posts(tweets, query).join(visible_profiles(users, query).withColumnRenamed(
         "created_at", "user_created_at"), "user_id", "left")
 
 
@@ -554,13 +571,6 @@ def top_tweets_job(spark: SparkSession, base_dir: str, n: int = 10) -> DataFrame
     return a.unionByName(b)
 
 
-def search_cached_tables_job(spark: SparkSession, base_dir: str,
-                             query: SearchQuery = FLAGSHIP) -> DataFrame:
-    """The search over tables cached for a session of many searches."""
-    tweets, users = tables.cache_tables(*_load(spark, base_dir, "tweet", "user_docs"))
-    return search(tweets, users, query)
-
-
 # ---------------------------------------------------------------- more reports
 
 def profile_history_job(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -577,6 +587,9 @@ def hashtag_daily_top_posts_job(spark: SparkSession, base_dir: str, n: int = 10)
 def sort_by_metric_job(spark: SparkSession, base_dir: str,
                        query: SearchQuery = FLAGSHIP) -> DataFrame:
     """Every match of the search with its rank under the search's order, no cut."""
-    tweets = _load(spark, base_dir, "tweet")
+    tweets, users = _load(spark, base_dir, "tweet", "user_docs")
     matches = matching_posts(tweets, query).select(*TWEET_COLUMNS)
+    if query.sort_by not in TWEET_COLUMNS:
+        key = visible_profiles(users, query).select("user_id", query.sort_by)
+        matches = matches.join(key, "user_id", "left")
     return global_rank(matches, sort_order(query.sort_by, query.ascending))

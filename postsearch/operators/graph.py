@@ -68,6 +68,8 @@ def influence_rank(pairs: DataFrame, damping: float = 0.85, tol: float = 1e-5,
                                   / F.col("score"))).first()[0]
             if delta is not None and delta < tol:
                 break
+    else:
+        raise RuntimeError(f"scores still change after {max_iter} iterations")
     return ranks.select(F.col("node").alias("user_id"), "score")
 
 
@@ -102,6 +104,8 @@ def connected_components(pairs: DataFrame, max_iter: int = 1000) -> DataFrame:
         labels = step.drop("_old")
         if changed == 0:
             break
+    else:
+        raise RuntimeError(f"labels still change after {max_iter} iterations")
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
     return labels.join(sizes, "label").select(
         F.col("node").alias("user_id"), F.col("label").alias("component_id"),

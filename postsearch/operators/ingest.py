@@ -44,8 +44,15 @@ def screen_lines(lines: DataFrame, normalize_literals: bool = False) -> DataFram
     # parsed value non-deterministic, which stops the optimizer from pushing
     # later filters below this projection; pushed down, they would parse the
     # line again for every field they check.
-    once = F.when(F.spark_partition_id() >= 0, F.try_parse_json(F.col("_text")))
-    parsed = parsed.select(*base, "_text", once.alias("_v"))
+    # The line is parsed as the first of two array elements: text after the
+    # object would otherwise be ignored.
+    guard = F.spark_partition_id() >= 0
+    wrapped = F.try_parse_json(F.concat(F.lit("["), F.col("_text"), F.lit(",0]")))
+    parsed = parsed.select(*base, "_text", F.when(guard, wrapped).alias("_w"))
+    alone = (F.try_variant_get("_w", "$[1]", "int").eqNullSafe(F.lit(0))
+             & F.variant_get("_w", "$[2]", "variant").isNull())
+    parsed = parsed.select(*base, "_text", F.when(
+        guard & alone, F.variant_get("_w", "$[0]", "variant")).alias("_v"))
     v = F.col("_v")
     blank = raw.rlike(_BLANK_LINE)
     checked = parsed.select(
@@ -70,16 +77,6 @@ def screen_lines(lines: DataFrame, normalize_literals: bool = False) -> DataFram
         original.alias("original"), original_author.alias("original_author"))
 
 
-def spread(lines: DataFrame) -> DataFrame:
-    """Spread an input with fewer partitions than the session's parallelism
-    over all cores before the CPU-heavy parse.  Large inputs already arrive in
-    many file splits and are returned unchanged, so no shuffle is added."""
-    target = lines.sparkSession.sparkContext.defaultParallelism
-    if lines.rdd.getNumPartitions() >= target:
-        return lines
-    return lines.repartition(target)
-
-
 def accepted(screened: DataFrame) -> DataFrame:
     """Screened lines that hold an accepted post."""
     return screened.filter(~F.col("blank") & F.col("reason").isNull())
@@ -107,7 +104,7 @@ def post_authors(screened: DataFrame) -> DataFrame:
 
 def retweet_links(screened: DataFrame) -> DataFrame:
     """Repost links: who reposted which original, and who wrote the original."""
-    return (accepted(screened).filter(F.col("original").isNotNull())
+    return (accepted(screened).filter(F.col("post.retweet_id").isNotNull())
             .select(F.col("post.tweet_id").alias("tweet_id"),
                     F.col("post.user_id").alias("user_id"),
                     F.col("post.created_at").alias("created_at"),
@@ -183,12 +180,14 @@ def new_posts_only(screened: DataFrame, stored: DataFrame) -> DataFrame:
     return _null_safe_anti(latest, stored)
 
 
-def posts_with_embedded(screened: DataFrame, stored: DataFrame) -> DataFrame:
+def posts_with_embedded(screened: DataFrame, stored: DataFrame,
+                        dedupe: bool = False) -> DataFrame:
     """Ingested posts plus embedded originals that neither the batch nor the
-    stored table holds, so the batch adds no dangling repost link."""
-    batch = posts(screened)
+    stored table holds, so the batch adds no dangling repost link.  With
+    ``dedupe`` the ingested posts are those of :func:`new_posts_only`."""
+    batch = new_posts_only(screened, stored) if dedupe else posts(screened)
     extra = embedded_originals(screened).select(*TWEET_COLUMNS)
-    extra = _null_safe_anti(_null_safe_anti(extra, batch.select("tweet_id")),
+    extra = _null_safe_anti(_null_safe_anti(extra, posts(screened).select("tweet_id")),
                             stored.select("tweet_id"))
     return batch.unionByName(extra)
 

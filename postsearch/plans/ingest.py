@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from postsearch.operators import ingest
 from postsearch.operators.profiles import upsert_profiles, upsert_profiles_by_event
-from postsearch.schemas import USER, USER_COLUMNS
+from postsearch.schemas import USER, USER_COLUMNS, VERSIONED_USER
 from postsearch.session import prepare_session
 from postsearch.sources.sinks import append_table, latest_snapshot, write_snapshot
 
@@ -52,7 +52,7 @@ def ingest_lines(lines: DataFrame, posts_table: str, profiles_root: str,
         raise ValueError(f"unknown on_error {on_error!r}")
     spark = lines.sparkSession
     prepare_session(spark)
-    screened = ingest.screen_lines(ingest.spread(lines)).persist(StorageLevel.MEMORY_AND_DISK)
+    screened = ingest.screen_lines(lines).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         rejects = ingest.rejected_lines(screened)
         n_rejected = rejects.count()
@@ -61,28 +61,30 @@ def ingest_lines(lines: DataFrame, posts_table: str, profiles_root: str,
 
         if stored_posts is None and (dedupe or include_embedded):
             stored_posts = _read_or_empty(spark, posts_table)
-        if dedupe:
+        if include_embedded:
+            new_posts = ingest.posts_with_embedded(screened, stored_posts, dedupe)
+        elif dedupe:
             new_posts = ingest.new_posts_only(screened, stored_posts)
-        elif include_embedded:
-            new_posts = ingest.posts_with_embedded(screened, stored_posts)
         else:
             new_posts = ingest.posts(screened)
 
-        current = latest_snapshot(spark, profiles_root)
+        # Snapshots name the post that each profile came from, so that a later
+        # batch with an older profile can be told.
+        current = latest_snapshot(spark, profiles_root, VERSIONED_USER)
         if current is None:
             current = initial_profiles if initial_profiles is not None else \
                 spark.createDataFrame([], USER)
-        if version == "event":
-            incoming = ingest.latest_profiles(screened, "event", keep_version=True)
-            snapshot = upsert_profiles_by_event(current, incoming).select(*USER_COLUMNS)
-        else:
-            incoming = ingest.latest_profiles(screened, "arrival")
-            snapshot = upsert_profiles(current, incoming)
+        for field in VERSIONED_USER.fields[len(USER.fields):]:
+            if field.name not in current.columns:
+                current = current.withColumn(field.name, F.lit(None).cast(field.dataType))
+        incoming = ingest.latest_profiles(screened, version, keep_version=True)
+        upsert = upsert_profiles_by_event if version == "event" else upsert_profiles
+        snapshot = upsert(current, incoming)
         if include_embedded:
             extra = ingest.embedded_authors(screened)
             have = snapshot.select(F.col("user_id").alias("_k"))
             extra = extra.join(have, extra["user_id"].eqNullSafe(have["_k"]), "left_anti")
-            snapshot = snapshot.unionByName(extra.select(*USER_COLUMNS))
+            snapshot = snapshot.unionByName(extra.select(*USER_COLUMNS), allowMissingColumns=True)
 
         # Everything below is derived from the persisted parse; the profile
         # snapshot is written before the posts so that a failure in between

@@ -29,6 +29,7 @@ from postsearch.operators.search import (
     filter_user_name, sort_order, top_k)
 from postsearch.schemas import (
     PROFILE_SORT_KEYS, RETWEET_ENTRY, TIMELINE_ENTRY, TWEET_COLUMNS)
+from postsearch.session import ensure_checkpoint_dir
 
 PROFILE_COLUMNS = ["name", "screen_name", "profile_picture", "description", "verified",
                    "followers_count", "friends_count", "favourites_count", "location"]
@@ -109,14 +110,14 @@ def search(tweets: DataFrame, users: DataFrame, q: SearchQuery) -> DataFrame:
     first, NULL when none) and ``timeline`` (the author's distinct matching
     posts, newest first, NULL when the author id is NULL).
 
-    The k hit rows are persisted for reuse by the drill-downs; Spark drops
-    them when the tables they come from are rewritten through Spark, and
-    ``spark.catalog.clearCache()`` releases them.
+    The search runs when it is called: the k hit rows are written to the
+    checkpoint folder and the drill-downs start from them.
     """
-    # The k hits feed the profile, repost and timeline lookups.  Persisting
-    # these k rows (bounded by the limit) lets all of them reuse one ranking
-    # pass over the matches; if an executor is lost they are recomputed.
-    hits = rank_hits(tweets, users, q).persist()
+    # The k hits feed the profile, repost and timeline lookups.  A checkpoint of
+    # these k rows lets all of them reuse one ranking pass, and unlike a cached
+    # frame it never answers a later search over changed files.
+    ensure_checkpoint_dir(tweets.sparkSession)
+    hits = rank_hits(tweets, users, q).checkpoint()
     hit_ids = F.broadcast(hits.select("tweet_id"))
     retweets = drilldown.retweet_rollup(tweets, users, originals=hit_ids).select(
         F.col("retweet_id").alias("tweet_id"), "retweets")

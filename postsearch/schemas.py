@@ -97,3 +97,7 @@ POST_SORT_KEYS = ("retweet_count", "reply_count")
 PROFILE_SORT_KEYS = ("followers_count", "friends_count", "favourites_count")
 SORT_KEYS = ("retweet_count", "followers_count", "favourites_count",
              "friends_count", "reply_count")
+
+# Profile snapshots also name the post that each profile came from.
+VERSIONED_USER = T.StructType(USER.fields + [
+    T.StructField("src_created_at", T.TimestampType()), T.StructField("src_tweet_id", T.LongType())])

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 
 from postsearch import schemas
@@ -57,10 +60,16 @@ def read_user_documents(spark: SparkSession, path: str, fmt: str = "json",
             .schema(schemas.USER).load(path).select(*schemas.USER_COLUMNS))
 
 
-def cache_tables(*frames: DataFrame) -> list[DataFrame]:
-    """Opt-in caching of tables shared by many searches in one session.
+@contextmanager
+def cache_tables(*frames: DataFrame) -> Iterator[list[DataFrame]]:
+    """Cache tables for the searches inside a ``with`` block, then release them.
 
     Cached tables lose Parquet filter pushdown, so only cache when many
-    different searches follow; call ``unpersist()`` when done.
+    different searches follow.
     """
-    return [df.persist() for df in frames]
+    cached = [df.persist() for df in frames]
+    try:
+        yield cached
+    finally:
+        for df in cached:
+            df.unpersist()
