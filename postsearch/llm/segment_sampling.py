@@ -28,6 +28,8 @@ from postsearch.llm.spaced_words import spaced_words
 
 SPACE = "▁"
 LONGEST_PIECE = 64
+#: Bytes of text whose words are walked side by side; a worker needs some 100 times that.
+SLICE_BYTES = 1_500_000
 SAMPLE = "array<struct<ids:array<int>,log_prob:double,perturbed:double,inclusion:double>>"
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
@@ -277,7 +279,7 @@ def sampled_segmentations(text: Column, key: Column, model: bytes, samples: int
         for batch, row_keys in batches:
             keys = mix(row_keys.to_numpy(zero_copy_only=False).view(np.uint64), seed + 1)
             done, columns, sizes = 0, ([], [], [], []), []
-            for part in text_slices(batch):
+            for part in text_slices(batch, SLICE_BYTES):
                 # Smaller integers, as a batch keeps all its samples until it is complete.
                 for found in sample_texts(part, keys[done:done + len(part)], vocabulary, samples):
                     sizes.append(len(found))
