@@ -12,7 +12,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from postsearch.llm import (benchmark_scan, content_sort, cross_parsing, jobs, license_rules, personal_data,
+from postsearch.llm import (benchmark_scan, content_sort, cross_parsing, jobs, license_rules,
                             pseudo_likelihood, reshard, segment_sampling, token_files)
 from postsearch.llm.shingles import mix
 
