@@ -26,7 +26,11 @@ END_ID = 2
 MAX_BITS = 16
 BLOCK = 512
 #: Pieces of text whose ids a worker remembers.
-REMEMBERED = 200_000
+REMEMBERED = 1_000_000
+#: A piece without white space but for the space before it.
+PLAIN = r"\A ?[^\s\x0b\x1c-\x1f\x{85}\p{Z}]+\z"
+#: Bytes of text encoded side by side.
+SLICE_BYTES = 8_000_000
 #: Documents packed or unpacked side by side.
 DOCS = 1_000
 #: Distinct pieces encoded in one call.
@@ -38,32 +42,50 @@ class PieceEncoder:
 
     The vocabulary's split pattern always starts a token at a space that a visible
     character follows, so texts are cut there and each distinct piece is encoded
-    once. The ids are those of the whole text.
+    once. The ids are those of the whole text. Pieces and their ids stay in Arrow and
+    numpy arrays, some 40 bytes each.
     """
 
     def __init__(self, path: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
-        self.known: dict[str, list[int]] = {}
-        self.line_break = self.tokenizer.encode("\n", add_special_tokens=False).ids
-
-    def _learn(self, words: list[str]) -> None:
-        """Encode new pieces. Those without white space go many at a time, one per
-        line: a line break next to visible text is always a token of its own."""
-        plain = [word for word in words if len(word.split()) == 1 and word.lstrip(" ") == word.strip()]
-        groups = [plain[at:at + GROUP] for at in range(0, len(plain), GROUP)]
-        for group, found in zip(groups, self.tokenizer.encode_batch_fast(
-                ["\n".join(group) for group in groups], add_special_tokens=False)):
-            ids = np.array(found.ids)
-            ends = np.append(np.flatnonzero(ids == self.line_break[0]), len(ids)).tolist()
-            values, start = found.ids, 0
-            for word, end in zip(group, ends):
-                self.known[word] = values[start:end]
-                start = end + 1
-        others = [word for word in words if word not in self.known]
-        for word, found in zip(others, self.tokenizer.encode_batch_fast(others, add_special_tokens=False)):
-            self.known[word] = found.ids
+        self.line_break = self.tokenizer.encode("\n", add_special_tokens=False).ids[0]
+        self.known = pa.array([], pa.large_string())
+        self.ids, self.sizes = np.zeros(0, np.int32), np.zeros(0, np.int64)
+        self.met_again = np.zeros(0, dtype=bool)
+
+    def _forget(self) -> None:
+        """Keep the pieces that were met again since the last call, the latest half at most."""
+        kept = np.flatnonzero(self.met_again)[-REMEMBERED // 2:]
+        mask = np.zeros(len(self.known), dtype=bool)
+        mask[kept] = True
+        self.ids = self.ids[np.repeat(mask, self.sizes)]
+        self.known, self.sizes = self.known.take(pa.array(kept)), self.sizes[kept]
+        self.met_again = np.zeros(len(kept), dtype=bool)
+
+    def _learn(self, words: pa.Array) -> np.ndarray:
+        """Encode new pieces and return their numbers. Those without white space go many
+        at a time, one per line: a line break next to visible text is always a token of
+        its own."""
+        plain = pc.match_substring_regex(words, PLAIN).to_numpy(zero_copy_only=False)
+        order = np.concatenate([np.flatnonzero(plain), np.flatnonzero(~plain)])
+        words, lines = words.take(pa.array(order)), int(plain.sum())
+        cuts = np.append(np.arange(0, lines, GROUP), lines)
+        groups = pc.binary_join(pa.ListArray.from_arrays(pa.array(cuts, pa.int32()),
+                                                         words[:lines].cast(pa.string())), "\n")
+        found = self.tokenizer.encode_batch_fast(groups.to_pylist(), add_special_tokens=False)
+        ids = np.fromiter((one for group in found for one in (*group.ids, self.line_break)), np.int32)
+        breaks = ids == self.line_break
+        others = [x.ids for x in self.tokenizer.encode_batch_fast(words[lines:].to_pylist(), add_special_tokens=False)]
+        self.ids = np.concatenate([self.ids, ids[~breaks], *[np.array(x, np.int32) for x in others]])
+        self.sizes = np.concatenate([self.sizes, np.diff(np.flatnonzero(breaks), prepend=-1) - 1,
+                                     np.array([len(x) for x in others], np.int64)])
+        numbers = np.empty(len(words), dtype=np.int64)
+        numbers[order] = len(self.known) + np.arange(len(words))
+        self.known = pa.concat_arrays([self.known, words])
+        self.met_again = np.append(self.met_again, np.zeros(len(words), dtype=bool))
+        return numbers
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """(ids of all texts, ids per text), with END_ID after each text."""
@@ -72,22 +94,24 @@ class PieceEncoder:
         opening, which = np.unique(number[heads], return_inverse=True)
         number = number.astype(np.int64)
         number[heads] = len(pieces) + which
-        words = pieces.to_pylist()
-        words = [" " + word for word in words] + [words[at] for at in opening.tolist()]
+        empty = pa.scalar("", pa.large_string())
+        words = pa.concat_arrays([pc.binary_join_element_wise(empty, pieces, pa.scalar(" ", pa.large_string())),
+                                  pieces.take(pa.array(opening))])
         if len(self.known) > REMEMBERED:
-            self.known.clear()
-        self._learn([word for word in words if word not in self.known])
-        ids = [self.known[word] for word in words]
-        sizes = np.fromiter(map(len, ids), np.int64, len(ids))
-        flat = np.fromiter((one for some in ids for one in some), np.int32, sizes.sum())
-        starts = np.cumsum(sizes) - sizes
+            self._forget()
+        at = pc.fill_null(pc.index_in(words, self.known), -1).to_numpy().astype(np.int64)
+        new = at < 0
+        self.met_again[at[~new]] = True
+        if new.any():
+            at[new] = self._learn(words.filter(pa.array(new)))
+        starts, sizes = (np.cumsum(self.sizes) - self.sizes)[at], self.sizes[at]
         taken = sizes[number]
         taken_before = np.concatenate([[0], np.cumsum(taken)])
         totals = taken_before[heads + counts] - taken_before[heads] + 1
         text_of = np.repeat(np.arange(len(counts)), counts)
         out = np.full(totals.sum(), END_ID, dtype=np.int32)
         source = np.arange(taken.sum()) + np.repeat(starts[number] - taken_before[:-1], taken)
-        out[np.arange(len(source)) + np.repeat(text_of, taken)] = flat[source]
+        out[np.arange(len(source)) + np.repeat(text_of, taken)] = self.ids[source]
         return out, totals
 
 
@@ -104,7 +128,7 @@ def encoded_ids(text: Column, tokenizer_path: str) -> Column:
         encoder = piece_encoder(tokenizer_path)
         for batch in batches:
             values = []
-            for part in text_slices(batch):
+            for part in text_slices(batch, SLICE_BYTES):
                 ids, totals = encoder.encode(part)
                 values += [x.tobytes() for x in np.split(ids, np.cumsum(totals)[:-1])]
             yield pa.array(values, pa.binary())
