@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from postsearch.operators import ingest
 from postsearch.operators.profiles import upsert_profiles_by_event
-from postsearch.schemas import FEED_LINE, TWEET_COLUMNS, USER, USER_COLUMNS
+from postsearch.schemas import FEED_LINE, SEARCH_REQUEST, TWEET_COLUMNS, USER, USER_COLUMNS
 from postsearch.streaming import ingest as live
 from postsearch.streaming import reports
 
@@ -61,6 +61,34 @@ def test_stream_ingest_equals_batch(spark, tmp_path):
     assert current == {7: "new", 8: "b", 9: "other"}
 
 
+def test_replayed_batch_keeps_its_posts(spark, tmp_path):
+    rows, table = make_lines(), str(tmp_path / "posts")
+    parts = [spark.createDataFrame(part, FEED_LINE) for part in (rows[:3], rows[3:])]
+    for batch_id in (0, 1, 1, 0):
+        live.first_posts_batch(parts[batch_id], batch_id, table)
+        if batch_id:
+            stored = live.read_batches(spark, table).select("tweet_id", "retweet_count", "batch_id")
+            assert sorted(map(tuple, stored.collect())) == [(1, 5, 0), (2, 0, 0), (3, 1, 1)]
+    assert live.read_batches(spark, table).count() == 3
+
+
+def test_alerts_count_distinct_matches(spark, tmp_path):
+    # Made-up requests: by keyword, by hashtag, without any match, and invalid.
+    day = ("2022-09-03 00:00:00", "2022-09-04 00:00:00", "retweet_count", "Descending")
+    asked = [(1, "hi", None, day), (2, "", "TAG", day), (3, "absent", None, day), (4, "hi", None, ("soon", *day[1:]))]
+    requests = spark.createDataFrame(
+        [(number, dt.datetime(2022, 9, 4), keyword, tag, None, *rest) for number, keyword, tag, rest in asked],
+        SEARCH_REQUEST)
+
+    def start(s, w, c):
+        def partials(batch, batch_id):
+            live.write_batch(reports.alert_partials(batch, requests), f"{w}/alerts", batch_id)
+        return live.start_first_posts(s, f"{w}/posts", c, per_batch=partials)
+    run(spark, tmp_path, start)
+    found = reports.search_alerts(live.read_batches(spark, f"{tmp_path}/alerts")).collect()
+    assert {r["request_id"]: (r["matches"], r["first_match"].minute) for r in found} == {1: (2, 10), 2: (3, 5)}
+
+
 def test_stream_dedupe_and_trends(spark, tmp_path):
     def start(s, w, c):
         def partials(batch, batch_id):
