@@ -76,33 +76,26 @@ def influence_rank(pairs: DataFrame, damping: float = 0.85, tol: float = 1e-5,
 def connected_components(pairs: DataFrame, max_iter: int = 1000) -> DataFrame:
     """Components of the undirected repost graph by minimum-label propagation.
 
-    Every node starts with its own id as label; each round a node takes the
-    smallest label among itself and its neighbours, and then the label of its
-    label's node (pointer jumping), which shortens long chains quickly.
+    Every node starts with the smallest id among itself and its neighbours; each
+    round it takes the smallest label among its neighbours and its label's node
+    (pointer jumping), which shortens long chains quickly. A label is looked up the
+    same way for both, so a round is one join and one aggregate.
     Stops when no label changes.  Output: ``user_id, component_id,
     component_size`` with ``component_id`` the smallest id in the component.
     """
-    links = pairs.filter(F.col("user_id") != F.col("author_id")).select(
-        F.col("user_id").alias("a"), F.col("author_id").alias("b"))
-    edges = (links.union(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-             .distinct().checkpoint())
-    nodes = (pairs.select(F.col("user_id").alias("node"))
-             .union(pairs.select(F.col("author_id").alias("node"))).distinct())
-    labels = nodes.select("node", F.col("node").alias("label")).checkpoint()
-    for i in range(1, max_iter + 1):
-        neigh = (edges.join(labels.select(F.col("node").alias("b"), "label"), "b")
-                 .groupBy("a").agg(F.min("label").alias("nl")))
-        step = (labels.join(neigh, labels["node"] == neigh["a"], "left")
-                .select("node", F.least("label", F.coalesce("nl", "label")).alias("label"),
-                        F.col("label").alias("_old")))
-        jump = step.select(F.col("node").alias("_n"), F.col("label").alias("_jl"))
-        step = (step.join(jump, step["label"] == jump["_n"], "left")
-                .select("node", F.least("label", F.coalesce("_jl", "label")).alias("label"),
-                        "_old")
+    there = F.struct(F.col("user_id").alias("a"), F.col("author_id").alias("b"))
+    back = F.struct(F.col("author_id").alias("a"), F.col("user_id").alias("b"))
+    edges = (pairs.where("user_id IS NOT NULL AND author_id IS NOT NULL")
+             .select(F.inline(F.array(there, back))).distinct().checkpoint())
+    labels = edges.groupBy(F.col("a").alias("node")).agg(F.min(F.least("a", "b")).alias("label")).checkpoint()
+    links = edges.where("a != b").select("a", "b", F.lit(None).cast(edges.schema["a"].dataType).alias("old"))
+    for _ in range(max_iter):
+        asked = links.union(labels.select("node", "label", "label"))
+        step = (asked.join(labels.withColumnRenamed("node", "b"), "b")
+                .groupBy(F.col("a").alias("node")).agg(F.min("label").alias("label"), F.max("old").alias("old"))
                 .checkpoint())
-        changed = step.filter(F.col("label") != F.col("_old")).limit(1).count()
-        labels = step.drop("_old")
-        if changed == 0:
+        labels = step.drop("old")
+        if step.where("label != old").isEmpty():
             break
     else:
         raise RuntimeError(f"labels still change after {max_iter} iterations")
