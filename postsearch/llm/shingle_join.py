@@ -203,17 +203,16 @@ def _links_in_block(percent: int):
         union = sizes[:, None] + sizes[None, :] - common
         linked = passed & (100 * common >= percent * union)
         np.fill_diagonal(linked, False)
-        label, edges = np.arange(n), []
+        label = np.arange(n)
         for at in range(n):
-            # One link per pair of parts not yet connected is enough for the components.
             near = np.flatnonzero(linked[at])
-            near = near[label[near] != label[at]]
-            for other in near[np.unique(label[near], return_index=True)[1]]:
-                edges.append((at, other))
-                label[label == label[other]] = label[at]
+            label[np.isin(label, label[near])] = label[at]
+        # A link to the smallest member of each part is enough for the components.
         node = table["node"].to_numpy()
-        return pd.DataFrame({"user_id": [node[a] for a, _ in edges],
-                             "author_id": [node[b] for _, b in edges]}, dtype="int64")
+        smallest = np.full(n, np.iinfo(np.int64).max)
+        np.minimum.at(smallest, label, node)
+        smallest = smallest[label]
+        return pd.DataFrame({"user_id": smallest, "author_id": node})[smallest != node]
 
     return link
 
@@ -269,8 +268,7 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
                      F.greatest("block", "other").alias("high")))
     links = (distinct.join(tasks, "node").groupBy("group", "low", "high")
              .applyInPandas(_links_in_block(percent), "user_id long, author_id long"))
-    same.unionByName(links).write.parquet(f"{folder}/links")
-    found = connected_components(spark.read.parquet(f"{folder}/links")).select(
+    found = connected_components(same.unionByName(links)).select(
         F.col("user_id").alias("doc_id"), "component_id")
     return counts.join(found, "doc_id", "left").select(
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
