@@ -1,9 +1,9 @@
 """Score documents by masked pseudo-likelihood.
 
-A small network sees the words on both sides of a gap and predicts the missing one.
-The log-probabilities of all words of a document, each given its neighbours, add up
-to its score. The vocabulary comes from counts over the whole corpus; the network is
-trained in numpy on a bounded sample.
+Every word is hidden in turn and predicted from the words on both sides. The
+log-probabilities of all words of a document, each given its neighbours, add up to
+its score. The predictions come from a Markov network over word classes, whose
+counts are gathered from every word of every text.
 """
 
 from __future__ import annotations
@@ -13,119 +13,140 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postsearch.llm.shingles import text_slices
 
-#: Words with an id of their own; rarer words share ids by their last two characters.
-FREQUENT, SHARED = 256, 128
-SIDE, WIDTH = 2, 24
-#: Texts the network is trained on, characters taken from each, passes over them.
-TRAIN_DOCS, TRAIN_CHARS, EPOCHS = 2_000, 1_500, 3
-ROWS = 32_768
-
-
-class WindowNetwork:
-    """Embeddings of the words at each place of the window, a hidden layer, a softmax."""
-
-    def __init__(self, frequent: list[str], seed: int = 0):
-        rng = np.random.default_rng(seed)
-        self.frequent = pa.array(frequent, pa.large_string())
-        self.size = len(frequent) + SHARED + 1
-        self.edge = self.size - 1
-        self.inputs = rng.normal(0, 0.1, (2 * SIDE, self.size, WIDTH)).astype(np.float32)
-        self.output = rng.normal(0, 0.1, (WIDTH, self.size)).astype(np.float32)
-        self.bias = np.zeros(self.size, dtype=np.float32)
-
-    def word_ids(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """(ids of all words, words per text), words cut at ASCII white space."""
-        words = pc.ascii_split_whitespace(pc.ascii_lower(texts))
-        flat = words.flatten()
-        full = pc.not_equal(flat, "")
-        offsets = words.offsets.to_numpy()
-        present = np.concatenate([[0], np.cumsum(full.to_numpy(zero_copy_only=False))])
-        coded = flat.filter(full).dictionary_encode()
-        found = pc.fill_null(pc.index_in(coded.dictionary.cast(pa.large_string()), self.frequent), -1)
-        found = found.to_numpy(zero_copy_only=False).astype(np.int64)
-        ends = np.array([sum(ord(c) * 31 ** i for i, c in enumerate(word[-2:])) % SHARED
-                         for word in coded.dictionary.to_pylist()], dtype=np.int64)
-        ids = np.where(found >= 0, found, len(self.frequent) + ends) if len(ends) else found
-        return (ids[coded.indices.to_numpy(zero_copy_only=False)].astype(np.int32),
-                np.diff(present[offsets - offsets[0]]))
-
-    def windows(self, ids: np.ndarray, counts: np.ndarray) -> np.ndarray:
-        """Ids around every word, one row per place; beyond a text stands the edge id."""
-        doc = np.repeat(np.arange(len(counts)), counts)
-        padded = np.full(len(ids) + 2 * SIDE * (len(counts) + 1), self.edge, dtype=np.int32)
-        at = np.arange(len(ids)) + 2 * SIDE * (doc + 1)
-        padded[at] = ids
-        return np.stack([padded[at + step] for step in range(-SIDE, SIDE + 1) if step])
-
-    def forward(self, around: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        hidden = np.tanh(sum(table[ids] for table, ids in zip(self.inputs, around)))
-        scores = hidden @ self.output
-        scores += self.bias
-        return hidden, scores
-
-    def train(self, texts: pa.Array, seed: int = 0, rate: float = 0.01) -> None:
-        """Adam on the cross entropy of every word given its window."""
-        ids, counts = self.word_ids(texts)
-        around, rng = self.windows(ids, counts), np.random.default_rng(seed)
-        values = [self.inputs, self.output, self.bias]
-        means, squares = [np.zeros_like(v) for v in values], [np.zeros_like(v) for v in values]
-        step = 0
-        for _ in range(EPOCHS):
-            order = rng.permutation(len(ids))
-            for start in range(0, len(order), 2048):
-                part, step = order[start:start + 2048], step + 1
-                near = around[:, part]
-                hidden, scores = self.forward(near)
-                chance = np.exp(scores - scores.max(axis=1, keepdims=True))
-                chance /= chance.sum(axis=1, keepdims=True)
-                chance[np.arange(len(part)), ids[part]] -= 1
-                chance /= len(part)
-                back = (chance @ self.output.T) * (1 - hidden ** 2)
-                slopes = [np.zeros_like(self.inputs), hidden.T @ chance, chance.sum(axis=0)]
-                for place, one in enumerate(near):
-                    np.add.at(slopes[0][place], one, back)
-                for value, slope, mean, square in zip(values, slopes, means, squares):
-                    mean += 0.1 * (slope - mean)
-                    square += 0.001 * (slope ** 2 - square)
-                    value -= rate * (mean / (1 - 0.9 ** step)) / (np.sqrt(square / (1 - 0.999 ** step)) + 1e-8)
+#: Words that are a class of their own; others form classes by their last two characters.
+FREQUENT, SHARED = 768, 255
+#: The class that stands beyond both ends of a text, and the number of all classes.
+EDGE = FREQUENT + SHARED
+SIZE = EDGE + 1
+#: How much the neighbours at distance 1 and 2 have to say.
+WEIGHTS = (0.8, 0.2)
+#: Each class is taken to be followed by so many words in their overall proportions.
+PRIOR = 5.0
+
+
+def distinct_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """(hash and ending number of each distinct word, number of every word in order,
+    words per text), words cut at ASCII white space."""
+    words = pc.ascii_split_whitespace(pc.ascii_lower(texts))
+    flat = words.flatten()
+    full = pc.not_equal(flat, "")
+    offsets = words.offsets.to_numpy()
+    present = np.concatenate([[0], np.cumsum(full.to_numpy(zero_copy_only=False))])
+    coded = flat.filter(full).dictionary_encode()
+    hashes = np.fromiter((xxhash.xxh3_64_intdigest(word.as_buffer()) for word in coded.dictionary),
+                         dtype=np.uint64, count=len(coded.dictionary))
+    ends = pc.utf8_slice_codeunits(coded.dictionary, -2).dictionary_encode()
+    numbers = np.array([sum(ord(c) * 31 ** i for i, c in enumerate(end)) % SHARED
+                        for end in ends.dictionary.to_pylist()], dtype=np.int64)
+    return (hashes, numbers[ends.indices.to_numpy(zero_copy_only=False)],
+            coded.indices.to_numpy(zero_copy_only=False), np.diff(present[offsets - offsets[0]]))
+
+
+def places(known: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """Where each wanted value stands in the ascending ``known``; -1 if it does not."""
+    at = np.searchsorted(known, wanted)
+    found = np.append(known, known[:1])[at] == wanted if len(known) else np.zeros(len(wanted), dtype=bool)
+    return np.where(found, at % max(1, len(known)), -1)
+
+
+def word_classes(frequent: np.ndarray, hashes: np.ndarray, endings: np.ndarray) -> np.ndarray:
+    own = places(frequent, hashes)
+    return np.where(own >= 0, own, FREQUENT + endings)
+
+
+def windows(ids: np.ndarray, counts: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
+    """For each distance the classes to the left and to the right of every word."""
+    side = len(WEIGHTS)
+    doc = np.repeat(np.arange(len(counts)), counts)
+    padded = np.full(len(ids) + side * (len(counts) + 1), EDGE, dtype=np.int64)
+    at = np.arange(len(ids)) + side * (doc + 1)
+    padded[at] = ids
+    return [(padded[at - step], padded[at + step]) for step in range(1, side + 1)]
+
+
+class MarkovNetwork:
+    """How likely a word is between its neighbours.
+
+    ``follows`` holds, per distance, the chance of each class after each other one.
+    The chance of a class between two others is that of both steps, divided by
+    that of all ways to get from left to right (``between``).
+    """
+
+    def __init__(self, frequent: np.ndarray, pairs: np.ndarray):
+        self.frequent, self.size = frequent, SIZE
+        overall = pairs[0].sum(axis=0) + 1.0
+        overall /= overall.sum()
+        self.follows, self.between = [], []
+        for seen in pairs:
+            chance = (seen + PRIOR * overall) / (seen.sum(axis=1, keepdims=True) + PRIOR)
+            self.follows.append(chance.astype(np.float32))
+            self.between.append((chance[:, :EDGE] @ chance[:EDGE]).astype(np.float32))
+
+    def chances(self, ids: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        """The chance of the class of every word, given the words around it."""
+        total = np.zeros(len(ids))
+        for weight, follows, between, (left, right) in zip(WEIGHTS, self.follows, self.between, windows(ids, counts)):
+            total += weight * follows[left, ids].astype(np.float64) * follows[ids, right] / between[left, right]
+        return total
 
     def score(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """(summed conditional log-probability, number of words) per text."""
-        ids, counts = self.word_ids(texts)
-        around, each = self.windows(ids, counts), np.empty(len(ids))
-        for start in range(0, len(ids), ROWS):
-            part = slice(start, start + ROWS)
-            _, scores = self.forward(around[:, part])
-            own = scores[np.arange(len(scores)), ids[part]]
-            # Scores stay small under this training, so the plain sum cannot overflow.
-            np.exp(scores, out=scores)
-            each[part] = own - np.log(scores.sum(axis=1))
+        hashes, endings, word, counts = distinct_words(texts)
+        ids = word_classes(self.frequent, hashes, endings)[word]
+        each = np.log(self.chances(ids, counts))
         doc = np.repeat(np.arange(len(counts)), counts)
         return np.bincount(doc, weights=each, minlength=len(counts)), counts
 
 
-def train_network(docs: DataFrame) -> WindowNetwork:
-    """Count the words of all documents, keep the FREQUENT most common ones, and train
-    on about TRAIN_DOCS documents drawn by a hash of ``doc_id``."""
-    words = F.explode_outer(F.split(F.lower("text"), r"[\x20\x09-\x0D]+"))
-    counts = docs.select(words.alias("word")).where("word != ''").groupBy("word").count()
-    frequent = [row["word"] for row in counts.orderBy(F.desc("count"), "word").limit(FREQUENT).collect()]
-    share = min(1.0, TRAIN_DOCS / max(1, docs.count()))
-    drawn = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000)) \
-        .select(F.xxhash64("doc_id").alias("at"), F.substring("text", 1, TRAIN_CHARS).alias("text"))
-    texts = [row["text"] or "" for row in sorted(drawn.collect(), key=lambda r: (r["at"], r["text"] or ""))]
-    network = WindowNetwork(frequent)
-    if texts:
-        network.train(pa.array(texts, pa.large_string()))
-    return network
+def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for texts in text_slices(batch.column(0)):
+            hashes, _, word, _ = distinct_words(texts)
+            yield pa.record_batch([pa.array(hashes.view(np.int64)),
+                                   pa.array(np.bincount(word, minlength=len(hashes)))], names=["word", "n"])
+
 
+def count_pairs(docs: DataFrame, frequent: np.ndarray) -> np.ndarray:
+    """How often each class follows each other one, at every distance, in all texts."""
+    shape = (len(WEIGHTS), SIZE, SIZE)
 
-def scored(text: Column, docs: DataFrame, network: WindowNetwork) -> Column:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = np.zeros(shape, dtype=np.int64)
+        for batch in batches:
+            for texts in text_slices(batch.column(0)):
+                hashes, endings, word, counts = distinct_words(texts)
+                ids = word_classes(frequent, hashes, endings)[word]
+                for table, (left, right) in zip(seen, windows(ids, counts)):
+                    np.add.at(table.reshape(-1), left * SIZE + ids, 1)
+                    last = right == EDGE
+                    np.add.at(table.reshape(-1), ids[last] * SIZE + EDGE, 1)
+        found = np.flatnonzero(seen)
+        for start in range(0, len(found), 100_000):
+            part = found[start:start + 100_000]
+            yield pa.record_batch([pa.array(part), pa.array(seen.reshape(-1)[part])], names=["pair", "n"])
+
+    total = (docs.select("text").mapInArrow(count, "pair long, n long")
+             .groupBy("pair").agg(F.sum("n").alias("n")).toArrow())
+    pairs = np.zeros(shape)
+    pairs.reshape(-1)[total["pair"].to_numpy()] = total["n"].to_numpy()
+    return pairs
+
+
+def train_network(docs: DataFrame) -> MarkovNetwork:
+    """Count the words of all documents, then which classes of words stand together."""
+    counts = docs.select("text").mapInArrow(count_words, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    top = counts.orderBy(F.desc("n"), "word").limit(FREQUENT).toArrow()
+    frequent = np.sort(top["word"].to_numpy().view(np.uint64))
+    return MarkovNetwork(frequent, count_pairs(docs, frequent))
+
+
+def scored(text: Column, docs: DataFrame, network: MarkovNetwork) -> Column:
     """A struct (log_prob, n_words) for every text; 0 and 0 for one without words."""
     shared = docs.sparkSession.sparkContext.broadcast(network)
 

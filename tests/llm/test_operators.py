@@ -225,6 +225,17 @@ def test_pseudo_likelihood_prefers_text_in_order(spark):
     assert pseudo_likelihood.train_network(docs.limit(0)).size > 0
 
 
+def test_pseudo_likelihood_learns_from_whole_texts(spark):
+    filler = "one two three four " * 500
+    late = [filler + "green ideas sleep " * 50, filler + "sleep green ideas ideas green sleep " * 25]
+    probe = table(spark, ["green ideas sleep green ideas sleep"])
+    per_text = []
+    for text in late:
+        network = pseudo_likelihood.train_network(table(spark, [text]))
+        per_text.append(probe.select(pseudo_likelihood.scored(F.col("text"), probe, network).alias("f")).first()["f"]["log_prob"])
+    assert per_text[0] > per_text[1] + 1
+
+
 def test_sampled_segmentations(spark):
     model = segment_sampling.read_model()
     docs = table(spark)
