@@ -2,8 +2,8 @@
 
 Every word is hidden in turn and predicted from the words on both sides. The
 log-probabilities of all words of a document, each given its neighbours, add up to
-its score. The predictions come from a Markov network over word classes, whose
-counts are gathered from every word of every text.
+its score. A Markov network predicts the class of the word, and the word follows
+from its share of the class. Both are counted over every word of every text.
 """
 
 from __future__ import annotations
@@ -75,11 +75,13 @@ class MarkovNetwork:
 
     ``follows`` holds, per distance, the chance of each class after each other one.
     The chance of a class between two others is that of both steps, divided by
-    that of all ways to get from left to right (``between``).
+    that of all ways to get from left to right (``between``). ``words`` are the hashes
+    of all words that occur more than once, in ascending order, with their ``counts``.
     """
 
-    def __init__(self, frequent: np.ndarray, pairs: np.ndarray):
-        self.frequent, self.size = frequent, SIZE
+    def __init__(self, words: np.ndarray, counts: np.ndarray, frequent: np.ndarray, pairs: np.ndarray):
+        self.words, self.counts, self.frequent, self.size = words, counts, frequent, SIZE
+        self.members = pairs[0].sum(axis=0)
         overall = pairs[0].sum(axis=0) + 1.0
         overall /= overall.sum()
         self.follows, self.between = [], []
@@ -95,11 +97,21 @@ class MarkovNetwork:
             total += weight * follows[left, ids].astype(np.float64) * follows[ids, right] / between[left, right]
         return total
 
+    def shares(self, hashes: np.ndarray, ids: np.ndarray) -> np.ndarray:
+        """The share of each word in its class.
+
+        A word that is not in ``words`` occurs once or never. One occurrence is set
+        aside in each shared class for all words that never occur.
+        """
+        at = places(self.words, hashes)
+        seen = np.where(at >= 0, np.append(self.counts, 1)[at], 1)
+        return np.where(ids < FREQUENT, 1.0, seen / (self.members[ids] + 1))
+
     def score(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """(summed conditional log-probability, number of words) per text."""
         hashes, endings, word, counts = distinct_words(texts)
-        ids = word_classes(self.frequent, hashes, endings)[word]
-        each = np.log(self.chances(ids, counts))
+        ids = word_classes(self.frequent, hashes, endings)
+        each = np.log(self.chances(ids[word], counts)) + np.log(self.shares(hashes, ids))[word]
         doc = np.repeat(np.arange(len(counts)), counts)
         return np.bincount(doc, weights=each, minlength=len(counts)), counts
 
@@ -140,10 +152,13 @@ def count_pairs(docs: DataFrame, frequent: np.ndarray) -> np.ndarray:
 
 def train_network(docs: DataFrame) -> MarkovNetwork:
     """Count the words of all documents, then which classes of words stand together."""
-    counts = docs.select("text").mapInArrow(count_words, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    top = counts.orderBy(F.desc("n"), "word").limit(FREQUENT).toArrow()
-    frequent = np.sort(top["word"].to_numpy().view(np.uint64))
-    return MarkovNetwork(frequent, count_pairs(docs, frequent))
+    counted = (docs.select("text").mapInArrow(count_words, "word long, n long")
+               .groupBy("word").agg(F.sum("n").alias("n")).where("n > 1").toArrow())
+    words, counts = counted["word"].to_numpy().view(np.uint64), counted["n"].to_numpy()
+    order = np.argsort(words)
+    words, counts = words[order], counts[order]
+    frequent = np.sort(words[np.argsort(-counts, kind="stable")[:FREQUENT]])
+    return MarkovNetwork(words, counts, frequent, count_pairs(docs, frequent))
 
 
 def scored(text: Column, docs: DataFrame, network: MarkovNetwork) -> Column:

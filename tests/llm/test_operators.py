@@ -236,6 +236,24 @@ def test_pseudo_likelihood_learns_from_whole_texts(spark):
     assert per_text[0] > per_text[1] + 1
 
 
+def test_pseudo_likelihood_tells_rare_words_apart(spark):
+    # Made-up words; all but the most frequent ones share their last two characters.
+    filler = " ".join(f"w{i}" for i in range(1_000))
+    docs = table(spark, [filler] * 40 + ["w1 walking w2"] * 20 + ["w1 zorbing w2"])
+    network = pseudo_likelihood.train_network(docs)
+    probe = table(spark, ["w1 walking w2", "w1 zorbing w2"])
+    known, rare = [r["f"]["log_prob"] for r in probe.select(
+        "doc_id", pseudo_likelihood.scored(F.col("text"), probe, network).alias("f")).orderBy("doc_id").collect()]
+    assert known - rare == pytest.approx(np.log(20))
+
+
+def test_pseudo_likelihood_chances_add_up(spark):
+    network = pseudo_likelihood.train_network(table(spark, ["a b c a b", "c a", "b"]))
+    ids = np.array([[0, one, 1] for one in range(pseudo_likelihood.EDGE)]).ravel()
+    chances = network.chances(ids, np.full(pseudo_likelihood.EDGE, 3))
+    assert chances[1::3].sum() == pytest.approx(1, abs=1e-4)
+
+
 def test_sampled_segmentations(spark):
     model = segment_sampling.read_model()
     docs = table(spark)
