@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: Licence sentences by identifier, in normal form: lower case, runs of anything but
-#: letters and digits as one space.
+#: letters and digits as one space. None goes on over a ';' or ':', where sentences end.
 SENTENCES = {
     "mit-name": ["released under the mit license", "licensed under the mit license",
                  "this project is licensed under the mit license"],
@@ -27,13 +27,21 @@ SENTENCES = {
                       "licensed under the apache license version 2 0 the license"],
     "apache-2-use": ["you may not use this file except in compliance with the license"],
     "gpl-3-name": ["this work is licensed under the gnu general public license version 3",
-                   "licensed under the gnu general public license version 3"],
-    "gpl-modify": ["this program is free software you can redistribute it and or modify it under the terms "
-                   "of the gnu general public license as published by the free software foundation either "
-                   "version 3 of the license or at your option any later version"],
+                   "licensed under the gnu general public license version 3",
+                   "you can redistribute it and or modify it under the terms of the gnu general public "
+                   "license as published by the free software foundation version 3"],
+    "gpl-modify": ["you can redistribute it and or modify it under the terms of the gnu general public "
+                   "license as published by the free software foundation either version 3 of the license "
+                   "or at your option any later version"],
     "cc-by-nc-4-name": ["licensed under cc by nc 4 0",
-                        "this work is licensed under cc by nc 4 0"],
-    "cc-by-4-name": ["licensed under cc by 4 0", "this work is licensed under cc by 4 0"],
+                        "this work is licensed under cc by nc 4 0",
+                        "this work is licensed under a creative commons attribution noncommercial 4 0 "
+                        "international license",
+                        "this work is licensed under the creative commons attribution noncommercial 4 0 "
+                        "international license"],
+    "cc-by-4-name": ["licensed under cc by 4 0", "this work is licensed under cc by 4 0",
+                     "this work is licensed under a creative commons attribution 4 0 international license",
+                     "this work is licensed under the creative commons attribution 4 0 international license"],
     "bsd-redistribution": ["redistribution and use in source and binary forms with or without modification "
                            "are permitted provided that the following conditions are met"],
     "bsd-source": ["redistributions of source code must retain the above copyright notice this list of "

@@ -209,6 +209,48 @@ def test_licences(spark):
     assert license_rules.licences_of(table(spark).limit(0)).count() == 0
 
 
+GPL = """This program is free software: you can redistribute it and/or modify
+it under the terms of the GNU General Public License as published by
+the Free Software Foundation, """
+BSD = """Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+
+1. Redistributions of source code must retain the above copyright notice, this
+   list of conditions and the following disclaimer.
+
+2. Redistributions in binary form must reproduce the above copyright notice,
+   this list of conditions and the following disclaimer in the documentation
+   and/or other materials provided with the distribution.
+"""
+NOTICES = [
+    ("MIT", """Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights
+to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
+copies of the Software, and to permit persons to whom the Software is
+furnished to do so, subject to the following conditions:
+
+The above copyright notice and this permission notice shall be included in all
+copies or substantial portions of the Software."""),
+    ("Apache-2.0", """Licensed under the Apache License, Version 2.0 (the "License");
+you may not use this file except in compliance with the License."""),
+    ("GPL-3.0-or-later", GPL + "either version 3 of the License, or\n(at your option) any later version."),
+    ("GPL-3.0-only", GPL + "version 3."),
+    ("CC-BY-NC-4.0", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."),
+    ("CC-BY-4.0", "This work is licensed under the Creative Commons Attribution 4.0 International License."),
+    ("BSD-2-Clause", BSD),
+    ("BSD-3-Clause", BSD + """
+3. Neither the name of the copyright holder nor the names of its
+   contributors may be used to endorse or promote products derived from
+   this software without specific prior written permission."""),
+]
+
+
+def test_official_licence_notices(spark):
+    found = [(r["doc_id"], r["licence"]) for r in license_rules.licences_of(table(spark, [text for _, text in NOTICES])).collect()]
+    assert sorted(found) == [(i, licence) for i, (licence, _) in enumerate(NOTICES)]
+
+
 def test_pseudo_likelihood_prefers_text_in_order(spark):
     rng = random.Random(2)
     lines = ["the cat sat on the mat", "a dog ran to the house", "we see a red bird"]
