@@ -73,24 +73,34 @@ RULES = [
 HINT = "(?i)licen[sc]e|reserved|permission|redistribut"
 
 
+#: A sentence stands between two of these or line breaks; a '.' within a number is none.
+END = r"[;:]|\.(?=\s|$)"
+#: What may stand between two words of a sentence: no END and no empty line.
+GAP = r"(?:[^\p{L}\p{N}\n;:.]|\.(?!\s|$)|\n(?!\s*\n))++"
+
+
+def sentence_pattern() -> str:
+    """A regular expression for the known sentences in a text in lower case.
+
+    A single line break may end a sentence or stand within one that is wrapped.
+    """
+    forms = sorted((form for forms in SENTENCES.values() for form in forms), key=len, reverse=True)
+    before = rf"(?:^|\n|{END})(?:[^\p{{L}}\p{{N}}\n;:.]|\.(?!\s|$))*+"
+    after = rf"(?=[^\p{{L}}\p{{N}}\n;:.]*+(?:\.(?!\s|$)[^\p{{L}}\p{{N}}\n;:.]*+)*+(?:\n|{END}|$))"
+    return f"{before}({'|'.join(form.replace(' ', GAP) for form in forms)}){after}"
+
+
 def sentence_ids(text: Column) -> Column:
     """Identifiers of the known sentences of a text, in order.
 
-    A sentence ends at a line break, at '. ', ';' or ':', or at the end. A licence text
-    wrapped over several lines is read both by line and with its single breaks joined.
+    A sentence ends at a line break, at '. ', ';' or ':', or at the end. It may be
+    wrapped over several lines.
     """
     known = F.create_map(*[F.lit(value) for name, forms in SENTENCES.items()
                            for form in forms for value in (form, name)])
-
-    def recognised(value: Column, limits: str) -> Column:
-        normal = F.transform(F.split(F.lower(value), limits), lambda sentence: F.trim(
-            F.regexp_replace(sentence, r"[^\p{L}\p{N}]+", " ")))
-        return F.filter(F.transform(normal, lambda sentence: F.try_element_at(known, sentence)),
-                        lambda name: name.isNotNull())
-
-    by_line = recognised(text, r"\n|\.(?=\s|$)|[;:]")
-    joined = recognised(text, r"\n\s*\n|\.(?=\s|$)|[;:]")
-    return F.when(F.size(by_line) >= F.size(joined), by_line).otherwise(joined)
+    found = F.regexp_extract_all(F.lower(text), F.lit(sentence_pattern()), F.lit(1))
+    return F.transform(found, lambda sentence: F.try_element_at(
+        known, F.regexp_replace(sentence, r"[^\p{L}\p{N}]+", " ")))
 
 
 def licences_of(docs: DataFrame) -> DataFrame:

@@ -251,6 +251,14 @@ def test_official_licence_notices(spark):
     assert sorted(found) == [(i, licence) for i, (licence, _) in enumerate(NOTICES)]
 
 
+def test_licences_by_line_and_wrapped_in_one_text(spark):
+    texts = ["Licensed under CC BY 4.0\nSome text\n\n" + BSD, "Copyright (c) 2020, Somebody\nAll rights reserved.\n\n" + BSD,
+             "Licensed under CC BY 4.0\n" + BSD, "licensed" + "\n*" * 50_000 + "\n" * 50_000 + ". " * 50_000 + "\nAll rights reserved"]
+    found = {(r["doc_id"], r["licence"]) for r in license_rules.licences_of(table(spark, texts)).collect()}
+    assert found == {(0, "CC-BY-4.0"), (0, "BSD-2-Clause"), (1, "All rights reserved"), (1, "BSD-2-Clause"),
+                     (2, "CC-BY-4.0"), (2, "BSD-2-Clause"), (3, "All rights reserved")}
+
+
 def test_pseudo_likelihood_prefers_text_in_order(spark):
     rng = random.Random(2)
     lines = ["the cat sat on the mat", "a dog ran to the house", "we see a red bird"]
