@@ -107,6 +107,7 @@ def language_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def segmentations_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Two distinct sampled segmentations of every document, keyed by ``doc_id``."""
+    """Two distinct sampled segmentations of every document, keyed by ``doc_id``, and
+    whether each gives the text back when decoded."""
     return read_documents(spark, base_dir).select("doc_id", segment_sampling.sampled_segmentations(
         F.col("text"), F.col("doc_id"), segment_sampling.read_model()).alias("samples"))

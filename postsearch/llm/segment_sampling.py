@@ -30,7 +30,7 @@ SPACE = "▁"
 LONGEST_PIECE = 64
 #: Bytes of text whose words are walked side by side; a worker needs some 100 times that.
 SLICE_BYTES = 1_500_000
-SAMPLE = "array<struct<ids:array<int>,log_prob:double,perturbed:double,inclusion:double>>"
+SAMPLE = "array<struct<ids:array<int>,log_prob:double,perturbed:double,inclusion:double,restores:boolean>>"
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -49,7 +49,7 @@ class Vocabulary:
     """
 
     def __init__(self, model: bytes):
-        processor = sentencepiece.SentencePieceProcessor(model_proto=model)
+        self.processor = processor = sentencepiece.SentencePieceProcessor(model_proto=model)
         self.size = processor.get_piece_size()
         children: dict[tuple[int, int], int] = {}
         piece_at = [-1]
@@ -268,7 +268,8 @@ def sampled_segmentations(text: Column, key: Column, model: bytes, samples: int
 
     Each has its piece ids, log-probability, perturbed log-probability (they come in
     falling order) and inclusion score: the chance that a draw with this bound holds
-    it, by which to divide for unbiased sums. A text with fewer segmentations gives
+    it, by which to divide for unbiased sums. Each is decoded again: ``restores`` says
+    whether that gives the text, or an empty one for null. A text with fewer segmentations gives
     all it has. Null and empty texts have the empty one. Draws depend only on
     ``seed``, ``key`` and the text, so equal rows give equal results and a repeated
     task changes nothing. As in the vocabulary, U+2581 in a text stands for a space.
@@ -278,11 +279,13 @@ def sampled_segmentations(text: Column, key: Column, model: bytes, samples: int
         vocabulary = known_vocabulary(model)
         for batch, row_keys in batches:
             keys = mix(row_keys.to_numpy(zero_copy_only=False).view(np.uint64), seed + 1)
-            done, columns, sizes = 0, ([], [], [], []), []
+            done, columns, sizes, restores = 0, ([], [], [], []), [], []
             for part in text_slices(batch, SLICE_BYTES):
                 # Smaller integers, as a batch keeps all its samples until it is complete.
-                for found in sample_texts(part, keys[done:done + len(part)], vocabulary, samples):
+                for text, found in zip(part, sample_texts(part, keys[done:done + len(part)], vocabulary, samples)):
                     sizes.append(len(found))
+                    whole = text.as_py()
+                    restores.extend(vocabulary.processor.decode(one[0].tolist()) == whole for one in found)
                     for column, values in zip(columns, zip(*found)):
                         column.extend(values)
                 done += len(part)
@@ -290,8 +293,8 @@ def sampled_segmentations(text: Column, key: Column, model: bytes, samples: int
             ids = np.concatenate([np.zeros(0, np.int32), *columns[0]])
             rows = pa.StructArray.from_arrays(
                 [pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids)),
-                 *[pa.array(column, pa.float64()) for column in columns[1:]]],
-                names=["ids", "log_prob", "perturbed", "inclusion"])
+                 *[pa.array(column, pa.float64()) for column in columns[1:]], pa.array(restores, pa.bool_())],
+                names=["ids", "log_prob", "perturbed", "inclusion", "restores"])
             yield pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(sizes)]), pa.int32()), rows)
 
     return draw(text, F.xxhash64(key))

@@ -320,6 +320,14 @@ def test_sampled_segmentations(spark):
         assert [r["perturbed"] for r in found] == sorted((r["perturbed"] for r in found), reverse=True)
 
 
+def test_segmentations_are_decoded(spark, tmp_path):
+    table(spark, [*TEXTS, "a\u2581b"]).write.parquet(str(tmp_path / "documents.parquet"))
+    rows = jobs.segmentations_job(spark, str(tmp_path)).collect()
+    assert len(rows) == len(TEXTS) + 1
+    # U+2581 stands for a space in the vocabulary, so it alone does not come back.
+    assert all(one["restores"] == (r["doc_id"] < len(TEXTS)) for r in rows for one in r["samples"])
+
+
 def test_samples_follow_the_probabilities():
     vocabulary = segment_sampling.Vocabulary(segment_sampling.read_model())
     n = 20_000
