@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postsearch.llm import (benchmark_scan, content_sort, cross_parsing, license_rules, personal_data,
+from postsearch.llm import (benchmark_scan, content_sort, cross_parsing, license_rules, mixing, personal_data,
                             pseudo_likelihood, reshard, segment_sampling, shingle_join, token_files)
 from postsearch.session import ensure_checkpoint_dir, new_work_dir
 from postsearch.sources.tables import table_path
@@ -111,3 +111,9 @@ def segmentations_job(spark: SparkSession, base_dir: str) -> DataFrame:
     whether each gives the text back when decoded."""
     return read_documents(spark, base_dir).select("doc_id", segment_sampling.sampled_segmentations(
         F.col("text"), F.col("doc_id"), segment_sampling.read_model()).alias("samples"))
+
+
+def mixture_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How many words a mix of all sources, weighted 5, 2 and 1 in turn, takes of every document."""
+    return mixing.mix_sources(read_documents(spark, base_dir)).select(
+        "row.doc_id", "size", "source_size", "target", "taken", "row.source")
