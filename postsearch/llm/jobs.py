@@ -7,12 +7,13 @@ with production settings to all rows and returns its result.
 from __future__ import annotations
 
 import os
+import string
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postsearch.llm import (benchmark_scan, content_sort, cross_parsing, license_rules, mixing, personal_data,
-                            pseudo_likelihood, reshard, segment_sampling, shingle_join, token_files)
+from postsearch.llm import (benchmark_scan, content_sort, cross_parsing, license_rules, merkle_log, mixing,
+                            personal_data, pseudo_likelihood, reshard, segment_sampling, shingle_join, token_files)
 from postsearch.session import ensure_checkpoint_dir, new_work_dir
 from postsearch.sources.tables import table_path
 
@@ -117,3 +118,23 @@ def mixture_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """How many words a mix of all sources, weighted 5, 2 and 1 in turn, takes of every document."""
     return mixing.mix_sources(read_documents(spark, base_dir)).select(
         "row.doc_id", "size", "source_size", "target", "taken", "row.source")
+
+
+def manifest_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write a Merkle manifest of the corpus, a tree per language, and check every document.
+
+    A third of the documents, by the crc32 of ``doc_id``, are checked as if someone had
+    put their text in lower case; the proofs of those with capitals must fail.
+    """
+    lower = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
+    fields = [F.col(name) for name in ("doc_id", "source", "lang", "n_chars")]
+    altered = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 0
+    rows = read_documents(spark, base_dir).select(
+        "doc_id", F.col("lang").alias("tree"), merkle_log.row_digest(*fields, F.col("text")).alias("digest"),
+        F.when(altered, merkle_log.row_digest(*fields, lower)).alias("altered"))
+    found = merkle_log.folded(F.coalesce("altered", "digest"), F.col("path"))
+    return (merkle_log.write_manifest(rows, new_work_dir(spark, "manifest"), "doc_id")
+            .select("doc_id", F.col("digest").alias("leaf"), "subroot", "root",
+                    merkle_log.hex_sha256(merkle_log.siblings(F.col("path"))).alias("proof_sha256"),
+                    found.alias("folded_root"))
+            .withColumn("verified", F.col("folded_root") == F.col("root")))
