@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postsearch.llm import (benchmark_scan, content_sort, cross_parsing, license_rules, merkle_log, mixing,
-                            personal_data, pseudo_likelihood, reshard, segment_sampling, shingle_join, token_files)
+                            personal_data, pseudo_likelihood, reshard, segment_sampling, shingle_join,
+                            token_alignment, token_files)
 from postsearch.session import ensure_checkpoint_dir, new_work_dir
 from postsearch.sources.tables import table_path
 
@@ -138,3 +139,20 @@ def manifest_job(spark: SparkSession, base_dir: str) -> DataFrame:
                     merkle_log.hex_sha256(merkle_log.siblings(F.col("path"))).alias("proof_sha256"),
                     found.alias("folded_root"))
             .withColumn("verified", F.col("folded_root") == F.col("root")))
+
+
+def token_alignment_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Align the byte-level tokens and the SentencePiece tokens of every document.
+
+    The vocabularies are ``byte_bpe_50k.json`` and ``piece_bpe_32k.model`` in the folder
+    that TOKENIZER_DIR names.
+    """
+    folder = new_work_dir(spark, "token-alignment")
+    tokens = token_alignment.aligned_tokens(
+        read_documents(spark, base_dir), *[os.path.join(os.environ["TOKENIZER_DIR"], name)
+                                           for name in ("byte_bpe_50k.json", "piece_bpe_32k.model")])
+    digest = F.when(F.col("n_a") == 0, "").otherwise(F.sha2(F.col("groups").cast("binary"), 256))
+    (tokens.withColumn("groups_sha256", digest).drop("groups")
+     .write.option("compression", "zstd").parquet(folder))
+    return token_alignment.link_counts(spark.read.parquet(folder)).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256", "n_shared")
