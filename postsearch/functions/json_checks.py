@@ -8,7 +8,7 @@ built-in expressions evaluated inside whole-stage code generation.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postsearch.functions.timestamps import parse_feed_timestamp
@@ -169,3 +169,24 @@ def profile_columns(v: Column, prefix: str = "$.user") -> list[Column]:
         parse_feed_timestamp(get("created_at", "string")).alias("created_at"),
         get("geo_enabled", "boolean").alias("geo_enabled"),
     ]
+
+
+def only_object(rows: DataFrame, text: str, name: str) -> DataFrame:
+    """Add column ``name``: the JSON value that the column ``text`` holds, NULL if it does
+    not hold exactly one.
+
+    The text is parsed as the first of two array elements, as the parser ignores what
+    follows a value. The guard is always true; it keeps the optimizer from parsing the
+    text again for every field that is read.
+    """
+    wrapped = F.try_parse_json(F.concat(F.lit("["), F.col(text), F.lit(",0]")))
+    rows = rows.withColumn("_parsed", F.when(F.spark_partition_id() >= 0, wrapped))
+    alone = (F.try_variant_get("_parsed", "$[1]", "int").eqNullSafe(F.lit(0))
+             & F.variant_get("_parsed", "$[2]", "variant").isNull())
+    return rows.withColumn(name, F.when(alone, F.variant_get("_parsed", "$[0]", "variant"))).drop("_parsed")
+
+
+def integer_at(v: Column, path: str) -> Column:
+    """The 64-bit integer at ``path``, NULL if there is none or a value of another kind."""
+    text = F.to_json(field(v, path))
+    return F.when(text.rlike(_INTEGER_JSON), text.try_cast("bigint"))

@@ -12,11 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postsearch.functions.entities import hashtags, mentions
-from postsearch.operators import approx, drilldown, entities, graph, ingest, metrics, profiles
+from postsearch.operators import approx, drilldown, entities, graph, history, ingest, metrics, profiles, relevance, spread
 from postsearch.operators.requests import validate_requests
 from postsearch.operators.search import (
     filter_keyword, filter_time_range, filter_user_name, global_rank, sort_order, top_k)
-from postsearch.plans import batch_search, layout, saved_results
+from postsearch.plans import batch_search, layout, post_table, saved_results
 from postsearch.plans.cards import result_cards, timeline_without_self
 from postsearch.plans.ingest import ingest_lines
 from postsearch.functions.timestamps import parse_feed_timestamp
@@ -25,6 +25,7 @@ from postsearch.schemas import REQUEST_PARAMS, TWEET, TWEET_COLUMNS, USER_COLUMN
 from postsearch.session import ensure_checkpoint_dir, new_work_dir, prepare_session
 from postsearch.sources import tables
 from postsearch.sources.sinks import append_table, latest_snapshot, write_snapshot
+from postsearch.sources.store import open_store
 
 # The flagship search: posts containing 'the' between 5 and 25 September 2022,
 # most reposted first, top 100.
@@ -593,3 +594,58 @@ def sort_by_metric_job(spark: SparkSession, base_dir: str,
         key = visible_profiles(users, query).select("user_id", query.sort_by)
         matches = matches.join(key, "user_id", "left")
     return global_rank(matches, sort_order(query.sort_by, query.ascending))
+
+
+# ---------------------------------------------------------------- table upkeep
+
+def _new_store(spark: SparkSession, base_dir: str) -> str:
+    """A new store below the shared folder that starts from the stored posts and
+    profiles; their files are read where they are."""
+    prepare_session(spark)
+    root = new_work_dir(spark, "store")
+    open_store(spark, root).commit({name: tables.table_path(base_dir, name) for name in ("tweet", "user_docs")})
+    return root
+
+
+def import_capture_files_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Import every capture file once and return the ledger: what each file brought."""
+    root = _new_store(spark, base_dir)
+    store = post_table.import_files(spark, root, _load(spark, base_dir, "feed_lines"))
+    return store.read("ledger", post_table.LEDGER)
+
+
+def purge_deleted_posts_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The post table after removing what the delete notices in the capture lines name."""
+    root = _new_store(spark, base_dir)
+    return post_table.purge_deleted(spark, root, _load(spark, base_dir, "feed_lines")).read("tweet", TWEET)
+
+
+def refresh_post_counters_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The post table with the counters of the latest capture of every post."""
+    root = _new_store(spark, base_dir)
+    return post_table.refresh_counters(spark, root, _load(spark, base_dir, "feed_lines")).read("tweet", TWEET)
+
+
+# ---------------------------------------------------------------- analyses
+
+def search_by_relevance_job(spark: SparkSession, base_dir: str, limit: int = 100) -> DataFrame:
+    """The posts most relevant to the words of every keyword that was searched for."""
+    tweets, requests = _load(spark, base_dir, "tweet", "search_requests")
+    index = new_work_dir(spark, "relevance-index")
+    relevance.build_index(tweets, index)
+    return relevance.most_relevant(spark, index, tweets, requests, limit)
+
+
+def profile_at_post_time_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every stored post with its author's profile as it stood when the post was written."""
+    return history.profiles_at_post_time(_load(spark, base_dir, "tweet"), _screened(spark, base_dir))
+
+
+def related_hashtags_job(spark: SparkSession, base_dir: str, limit: int = 10) -> DataFrame:
+    """For every hashtag, the hashtags that share most posts with it."""
+    return entities.related_hashtags(_load(spark, base_dir, "tweet"), limit)
+
+
+def repost_spread_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How many reposts every original drew, how fast they came and who could see them."""
+    return spread.repost_spread(*_load(spark, base_dir, "tweet", "user_docs"))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from postsearch.functions.entities import hashtags, mentions, urls
@@ -78,3 +78,31 @@ def daily_top_posts(tweets: DataFrame, tag: DataFrame, n: int = 10) -> DataFrame
     return (rows.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= n)
             .select("day", "rank", "tag", "tweet_id", "user_id", "created_at", "text",
                     "retweet_count"))
+
+
+def related_hashtags(tweets: DataFrame, limit: int = 10, spread: int = 16) -> DataFrame:
+    """For every hashtag the ``limit`` hashtags closest to it: ``tag, rank, related, together, closeness``.
+
+    ``together`` counts the posts that carry both tags, ``closeness`` divides it by the
+    posts that carry either. Pairs are formed inside each post, and the rest follows from
+    the totals per tag; totals are copied ``spread`` times, so that the pairs of a tag
+    found everywhere are joined in several tasks.
+    """
+    tags = extract_entities(tweets).where("kind = 'hashtag'")
+    totals = tags.groupBy("value").agg(F.count(F.lit(1)).alias("posts")).withColumn(
+        "part", F.explode(F.sequence(F.lit(0), F.lit(spread - 1))))
+    carried = tags.groupBy("tweet_id").agg(F.array_sort(F.collect_set("value")).alias("tags")).where(F.size("tags") > 1)
+    pairs = (carried.select("tags", F.posexplode("tags").alias("at", "a"))
+             .select("a", F.explode(F.slice("tags", F.col("at") + 2, F.size("tags"))).alias("b"))
+             .groupBy("a", "b").agg(F.count(F.lit(1)).alias("together")))
+    for one, other in (("a", "b"), ("b", "a")):
+        pairs = (pairs.withColumn("part", F.pmod(F.hash(other), F.lit(spread)))
+                 .join(totals.select(F.col("value").alias(one), "part", F.col("posts").alias(f"with_{one}")), [one, "part"])
+                 .drop("part"))
+    closeness = F.col("together") / (F.col("with_a") + F.col("with_b") - F.col("together"))
+    both = F.array(F.struct(F.col("a").alias("tag"), F.col("b").alias("related")),
+                   F.struct(F.col("b").alias("tag"), F.col("a").alias("related")))
+    order = Window.partitionBy("tag").orderBy(F.desc("closeness"), F.desc("together"), "related")
+    return (pairs.select(closeness.alias("closeness"), "together", F.inline(both))
+            .withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= limit)
+            .select("tag", "rank", "related", "together", "closeness"))
