@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from postsearch.llm.shingles import text_slices
 
 #: Bytes of text aligned side by side; their distinct links are counted together.
-SLICE_BYTES = 4_000_000
+SLICE_BYTES = 1_000_000
 #: A link is stored as its id in A times this, plus its id in B.
 IDS = 1 << 15
 
