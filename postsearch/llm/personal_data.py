@@ -4,6 +4,7 @@ words raise or lower their score."""
 from __future__ import annotations
 
 import re
+import string
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -11,15 +12,17 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 #: A run of digits starts a match only at its first digit: a later start in the same
-#: run would fail in the same place.
+#: run would fail in the same place. For an e-mail this is the part from the @ on.
 PATTERNS = {
-    "email": re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"),
+    "email": re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"),
     "ip": re.compile(r"(?<![0-9])[0-9]+(?:\.[0-9]+){3}"),
     "card": re.compile(r"[0-9](?:[ -]?[0-9])+"),
     "phone": re.compile(r"\+[0-9][ ().0-9-]+[0-9]"),
     "iban": re.compile(r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?![A-Za-z0-9])"),
     "ssn": re.compile(r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])"),
 }
+#: Characters before the @ of an e-mail.
+MAILBOX = string.ascii_letters + string.digits + "._%+-"
 #: Only texts with this character can match.
 NEEDED = {"email": "@", "ip": ".", "phone": "+", "ssn": "-"}
 #: Kinds that are always reported; the others only from THRESHOLD on.
@@ -54,7 +57,8 @@ def mod_97(iban: str) -> bool:
 
 def confirmed(kind: str, found: str) -> bool:
     if kind == "ip":
-        return all(len(part.lstrip("0")) <= 3 and int(part) <= 255 for part in found.split("."))
+        parts = [part.lstrip("0") for part in found.split(".")]
+        return all(len(part) <= 3 and int(part or 0) <= 255 for part in parts)
     if kind == "iban":
         return mod_97(found.replace(" ", ""))
     digits = "".join(DIGIT.findall(found))
@@ -71,6 +75,19 @@ def score(kind: str, text: str, start: int, end: int) -> float:
     return round(min(1.0, max(0.0, value)), 2)
 
 
+def mail_spans(text: str) -> Iterator[tuple[int, int]]:
+    """E-mail addresses, found from the @: the domain to its right, then the characters to
+    its left as far as the last match or @. So each character is read once or twice."""
+    end = 0
+    for match in PATTERNS["email"].finditer(text):
+        at = match.start()
+        least = max(end, text.rfind("@", end, at) + 1)
+        start = least + len(text[least:at].rstrip(MAILBOX))
+        if start < at:
+            end = match.end()
+            yield start, end
+
+
 def personal_spans(text: str) -> list[tuple[str, int, int, float]]:
     """(kind, start, end, score) in the order of PATTERNS, then of start. Positions are
     code points, the end is exclusive; matches of one kind do not overlap."""
@@ -79,16 +96,20 @@ def personal_spans(text: str) -> list[tuple[str, int, int, float]]:
     for kind, pattern in PATTERNS.items():
         if NEEDED.get(kind, "") not in text or kind != "email" and not has_digit:
             continue
-        for match in pattern.finditer(text):
-            if confirmed(kind, match[0]):
-                value = score(kind, text, *match.span())
+        found = mail_spans(text) if kind == "email" else (match.span() for match in pattern.finditer(text))
+        for start, end in found:
+            if confirmed(kind, text[start:end]):
+                value = score(kind, text, start, end)
                 if kind in ALWAYS or value >= THRESHOLD:
-                    spans.append((kind, *match.span(), value))
+                    spans.append((kind, start, end, value))
     return spans
 
 
 def found_in(text: Column) -> Column:
-    """An array of (kind, start, end, score) for every text; empty for null."""
+    """An array of (kind, start, end, score) for every text; empty for null and empty texts.
+
+    Each row is searched whole and by itself, so repeated rows give equal spans.
+    """
 
     @F.arrow_udf("array<struct<kind:string,start:int,end:int,score:double>>")
     def find(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
