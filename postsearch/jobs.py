@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from postsearch.functions.entities import hashtags, mentions
 from postsearch.operators import approx, drilldown, entities, graph, history, ingest, metrics, profiles, relevance, spread
-from postsearch.operators.requests import validate_requests
+from postsearch.operators.requests import invalid_requests, validate_requests
 from postsearch.operators.search import (
     filter_keyword, filter_time_range, filter_user_name, global_rank, sort_order, top_k)
 from postsearch.plans import batch_search, layout, post_table, saved_results
@@ -21,7 +21,7 @@ from postsearch.plans.cards import result_cards, timeline_without_self
 from postsearch.plans.ingest import ingest_lines
 from postsearch.functions.timestamps import parse_feed_timestamp
 from postsearch.plans.search import SearchQuery, matching_posts, rank_hits, search, visible_profiles
-from postsearch.schemas import REQUEST_PARAMS, TWEET, TWEET_COLUMNS, USER_COLUMNS
+from postsearch.schemas import REQUEST_PARAMS, TWEET, TWEET_COLUMNS, USER, USER_COLUMNS, VERSIONED_USER
 from postsearch.session import ensure_checkpoint_dir, new_work_dir, prepare_session
 from postsearch.sources import tables
 from postsearch.sources.sinks import append_table, latest_snapshot, write_snapshot
@@ -271,15 +271,21 @@ def screen_records_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return ingest.rejected_lines(_screened(spark, base_dir))
 
 
-def _ingested(spark: SparkSession, base_dir: str, **options) -> DataFrame:
+def _ingest(spark: SparkSession, base_dir: str, **options) -> str:
     """Ingest the capture lines into a new folder below the shared one and return
-    the appended posts.  ``tweet`` gets the new posts, ``profiles`` the next
+    its path.  ``tweet`` gets the new posts, ``profiles`` the next
     profile snapshot and ``quarantine`` the rejected lines; the stored tables
     are read but not copied."""
     posts, users = _load(spark, base_dir, "tweet", "user_docs")
     folder = new_work_dir(spark, "ingest")
     ingest_lines(_load(spark, base_dir, "feed_lines"), f"{folder}/tweet", f"{folder}/profiles",
                  f"{folder}/quarantine", stored_posts=posts, initial_profiles=users, **options)
+    return folder
+
+
+def _ingested(spark: SparkSession, base_dir: str, **options) -> DataFrame:
+    """The posts that an ingest of the capture lines appends."""
+    folder = _ingest(spark, base_dir, **options)
     return spark.read.schema(TWEET).parquet(f"{folder}/tweet").select(*TWEET_COLUMNS)
 
 
@@ -306,7 +312,13 @@ def latest_user_profile_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def ingest_feed_event_order_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    return ingest.latest_profiles(_screened(spark, base_dir), version="event")
+    """Store the capture lines and return the profiles they brought, newest post first.
+
+    The stored snapshot keeps the time and id of the post that each profile came from.
+    """
+    profiles_root = f"{_ingest(spark, base_dir, version='event')}/profiles"
+    return latest_snapshot(spark, profiles_root, VERSIONED_USER).where(
+        "src_created_at is not null").select(*USER_COLUMNS)
 
 
 def profile_changes_job(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -389,9 +401,15 @@ def user_retweet_components_job(spark: SparkSession, base_dir: str) -> DataFrame
 
 # ---------------------------------------------------------------- batch search
 
-def search_batch_job(spark: SparkSession, base_dir: str, limit: int = 100) -> DataFrame:
-    """Top hits of every valid submitted search request."""
+def search_batch_job(spark: SparkSession, base_dir: str, limit: int = 100,
+                     invalid_to: str | None = None) -> DataFrame:
+    """Top hits of every valid submitted search request.
+
+    Requests that cannot be run are written with their reason to ``invalid_to``, by
+    default a new folder under the shared checkpoint folder.
+    """
     tweets, users, requests = _load(spark, base_dir, "tweet", "user_docs", "search_requests")
+    invalid_requests(requests).write.parquet(invalid_to or new_work_dir(spark, "invalid-requests"))
     return batch_search.search_batch(tweets, users, requests, limit)
 
 
@@ -626,6 +644,23 @@ def refresh_post_counters_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return post_table.refresh_counters(spark, root, _load(spark, base_dir, "feed_lines")).read("tweet", TWEET)
 
 
+def refresh_saved_results_job(spark: SparkSession, base_dir: str, limit: int = 100) -> DataFrame:
+    """Import the capture files, run every saved search again and say where each hit
+    ranked before."""
+    root = _new_store(spark, base_dir)
+    lines, requests = _load(spark, base_dir, "feed_lines", "search_requests")
+    results = f"{root}/results"
+    invalid_requests(requests).write.parquet(f"{root}/invalid_requests")
+
+    def served(store):
+        return saved_results.serve_requests(store.read("tweet", TWEET), store.read("user_docs", USER), requests,
+                                            results, limit=limit)
+
+    saved, before = served(open_store(spark, root))
+    _, after = served(post_table.import_files(spark, root, lines))
+    return saved_results.compare_results(saved, before, after)
+
+
 # ---------------------------------------------------------------- analyses
 
 def search_by_relevance_job(spark: SparkSession, base_dir: str, limit: int = 100) -> DataFrame:

@@ -18,12 +18,19 @@ def filter_keyword(tweets: DataFrame, keyword: str, match: str = "like",
 
 
 def filter_time_range(tweets: DataFrame, start=None, end=None) -> DataFrame:
-    """Posts with ``start <= created_at <= end``; a bound left as None is open."""
+    """Posts with ``start <= created_at <= end``; a bound left as None is open.
+
+    On a table with a ``day`` of ``created_at`` (see :mod:`postsearch.plans.layout`) the
+    days are bounded too, so that only their folders are read.
+    """
     cond = F.lit(True)
+    by_day = "day" in tweets.columns
     if start is not None:
         cond = cond & (F.col("created_at") >= utc_timestamp(start))
+        cond = cond & (F.col("day") >= F.to_date(utc_timestamp(start))) if by_day else cond
     if end is not None:
         cond = cond & (F.col("created_at") <= utc_timestamp(end))
+        cond = cond & (F.col("day") <= F.to_date(utc_timestamp(end))) if by_day else cond
     return tweets.filter(cond)
 
 

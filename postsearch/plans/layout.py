@@ -2,8 +2,9 @@
 rows sorted by their lookup key.
 
 A search bounded in time then reads only the matching day folders (partition
-pruning), a name lookup skips Parquet row groups by their min/max statistics,
-and so does a tag lookup.
+pruning). A name lookup skips Parquet row groups by their min/max statistics, and so
+does a tag lookup. The days of every tag are kept too, so that a tag search reads only
+the folders of days on which the tag was used.
 """
 
 from __future__ import annotations
@@ -12,13 +13,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from postsearch.functions.entities import hashtags, normalize_tag
 from postsearch.operators.entities import extract_entities
+from postsearch.operators.search import filter_hashtag
 from postsearch.schemas import TWEET, TWEET_COLUMNS
 
 
 def write_search_tables(tweets: DataFrame, users: DataFrame, out_dir: str,
                         partitions: int | None = None) -> dict[str, str]:
-    """Write the three lookup tables below ``out_dir`` and return their paths.
+    """Write the lookup tables below ``out_dir`` and return their paths.
 
     Posts are range-partitioned on (day, created_at) before the write, so each
     task writes a contiguous slice of days: a busy day is split across tasks
@@ -27,7 +30,7 @@ def write_search_tables(tweets: DataFrame, users: DataFrame, out_dir: str,
     spark = tweets.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     paths = {"posts": f"{out_dir}/posts", "profiles": f"{out_dir}/profiles",
-             "hashtags": f"{out_dir}/hashtags"}
+             "hashtags": f"{out_dir}/hashtags", "tag_days": f"{out_dir}/tag_days"}
     (tweets.select(*TWEET_COLUMNS).withColumn("day", F.to_date("created_at"))
      .repartitionByRange(n, "day", "created_at")
      .write.mode("errorifexists").partitionBy("day").parquet(paths["posts"]))
@@ -35,6 +38,8 @@ def write_search_tables(tweets: DataFrame, users: DataFrame, out_dir: str,
     (extract_entities(tweets).filter(F.col("kind") == "hashtag")
      .select(F.col("value").alias("tag"), "tweet_id")
      .orderBy("tag", "tweet_id").write.mode("errorifexists").parquet(paths["hashtags"]))
+    (tweets.select(F.explode(hashtags(F.col("text"))).alias("tag"), F.to_date("created_at").alias("day")).distinct()
+     .orderBy("tag", "day").write.mode("errorifexists").parquet(paths["tag_days"]))
     return paths
 
 
@@ -44,6 +49,13 @@ def read_posts_layout(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(schema).parquet(path)
 
 
+def posts_with_tag(posts: DataFrame, tag_days: DataFrame, tag: str) -> DataFrame:
+    """Posts of the layout that carry ``tag``, read from the days on which it was used."""
+    days = tag_days.where(F.col("tag") == normalize_tag(F.lit(tag))).select("day")
+    # One row per day; Spark looks these up before it chooses the folders to scan.
+    return filter_hashtag(posts.join(F.broadcast(days), "day", "left_semi"), tag)
+
+
 def posts_per_day(layout: DataFrame) -> DataFrame:
     """Rows per UTC day of the written layout."""
     return layout.groupBy("day").agg(F.count(F.lit(1)).alias("posts"))
