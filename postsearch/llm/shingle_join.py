@@ -9,9 +9,10 @@ uses several orders and lets a pair through only if it passes all of them:
    only shingles that no other document has, which is nearly every document;
 2. rarest first among the distinct sets that remain, ties in hash order: the
    shared prefix shingles join the documents into candidate groups;
-3. the same frequencies with ties in two further hash orders: checked per pair.
+3. the same frequencies with ties in two further hash orders: a group falls apart into
+   documents that are still connected by pairs which pass all orders.
 
-The pairs left are compared on their whole sets. Only then are links drawn.
+Only inside these parts are whole sets compared, and only then are links drawn.
 """
 
 from __future__ import annotations
@@ -30,7 +31,7 @@ from postsearch.session import ensure_checkpoint_dir, new_work_dir
 
 #: Documents compared with each other in one task; larger groups are cut into
 #: blocks, and every pair of blocks is a task of its own.
-BLOCK = 2_000
+BLOCK = 700
 #: Hash seeds of the orders that each pair is checked under.
 ORDERS = (1, 2)
 COLUMNS = 4_096
@@ -165,6 +166,14 @@ def _needed(count, percent: int):
     return F.ceil(count * percent / 100)
 
 
+def _parts(linked: np.ndarray) -> np.ndarray:
+    """A label for every row, equal for rows that links of a symmetric matrix connect."""
+    label = np.arange(len(linked))
+    for at in range(len(linked)):
+        label[np.isin(label, label[np.flatnonzero(linked[at])])] = label[at]
+    return label
+
+
 def _links_in_block(percent: int):
     """Compare the sets of one candidate group (or two blocks of it) and link them."""
 
@@ -177,8 +186,8 @@ def _links_in_block(percent: int):
         _, column, times = np.unique(hashes, return_inverse=True, return_counts=True)
         need = -(-sizes * percent // 100)
 
-        def overlap(doc: np.ndarray, column: np.ndarray) -> np.ndarray:
-            """Number of columns that each pair of rows has in common."""
+        def overlap(doc: np.ndarray, column: np.ndarray, n: int) -> np.ndarray:
+            """Number of columns that each pair of ``n`` rows has in common."""
             order = np.argsort(column, kind="stable")
             doc, column = doc[order], column[order]
             column = np.cumsum(np.diff(column, prepend=column[:1]) > 0)
@@ -197,16 +206,14 @@ def _links_in_block(percent: int):
             place = np.arange(len(doc)) - first[doc]
             inside = order[place <= (sizes - need)[doc]]
             inside = inside[times[column[inside]] > 1]
-            passed &= overlap(doc[inside], column[inside]) > 0
-        several = times[column] > 1
-        common = overlap(doc[several], column[several])
-        union = sizes[:, None] + sizes[None, :] - common
-        linked = passed & (100 * common >= percent * union)
-        np.fill_diagonal(linked, False)
-        label = np.arange(n)
-        for at in range(n):
-            near = np.flatnonzero(linked[at])
-            label[np.isin(label, label[near])] = label[at]
+            passed &= overlap(doc[inside], column[inside], n) > 0
+        candidates, label = _parts(passed), np.arange(n)
+        for part in np.flatnonzero(np.bincount(candidates) > 1):
+            rows = np.flatnonzero(candidates == part)
+            inside = (candidates[doc] == part) & (times[column] > 1)
+            common = overlap(np.searchsorted(rows, doc[inside]), column[inside], len(rows))
+            union = sizes[rows, None] + sizes[None, rows] - common
+            label[rows] = rows[_parts(passed[np.ix_(rows, rows)] & (100 * common >= percent * union))]
         # A link to the smallest member of each part is enough for the components.
         node = table["node"].to_numpy()
         smallest = np.full(n, np.iinfo(np.int64).max)

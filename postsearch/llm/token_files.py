@@ -2,8 +2,8 @@
 
 A folder holds two Parquet tables. ``code``: the code length of every id, from which
 the canonical code follows. ``docs``: per document, in ascending ``doc_id`` order
-over the files, its number of ids, the packed bits and the bit offset of every
-BLOCK-th id, so that blocks can be decoded independently.
+over the files, its number of ids, the ids before it in its file, the packed bits and
+the bit offset of every BLOCK-th id, so that blocks can be decoded independently.
 """
 
 from __future__ import annotations
@@ -31,6 +31,8 @@ REMEMBERED = 1_000_000
 PLAIN = r"\A ?[^\s\x0b\x1c-\x1f\x{85}\p{Z}]+\z"
 #: Bytes of text encoded side by side.
 SLICE_BYTES = 8_000_000
+#: Ids per file, if the corpus fills all cores with such files.
+FILE_IDS = 1 << 26
 #: Documents packed or unpacked side by side.
 DOCS = 1_000
 #: Distinct pieces encoded in one call.
@@ -42,14 +44,15 @@ class PieceEncoder:
 
     The vocabulary's split pattern always starts a token at a space that a visible
     character follows, so texts are cut there and each distinct piece is encoded
-    once. The ids are those of the whole text. Pieces and their ids stay in Arrow and
+    once. The ids are those of the whole text. A text that holds a special token, which
+    may include spaces, is encoded whole. Pieces and their ids stay in Arrow and
     numpy arrays, some 40 bytes each.
     """
 
     def __init__(self, path: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        self.special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         self.line_break = self.tokenizer.encode("\n", add_special_tokens=False).ids[0]
         self.known = pa.array([], pa.large_string())
         self.ids, self.sizes = np.zeros(0, np.int32), np.zeros(0, np.int64)
@@ -87,6 +90,13 @@ class PieceEncoder:
         self.met_again = np.append(self.met_again, np.zeros(len(words), dtype=bool))
         return numbers
 
+    def with_special_tokens(self, texts: pa.Array) -> np.ndarray:
+        """Which texts hold a special token."""
+        found = np.zeros(len(texts), dtype=bool)
+        for token in self.special:
+            found |= pc.match_substring(texts, token).to_numpy(zero_copy_only=False)
+        return found
+
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """(ids of all texts, ids per text), with END_ID after each text."""
         pieces, number, counts = spaced_words(texts, r" [\s\x0b\x1c-\x1f\x{85}\p{Z}]", r" (?=\S)")
@@ -129,8 +139,13 @@ def encoded_ids(text: Column, tokenizer_path: str) -> Column:
         for batch in batches:
             values = []
             for part in text_slices(batch, SLICE_BYTES):
-                ids, totals = encoder.encode(part)
-                values += [x.tobytes() for x in np.split(ids, np.cumsum(totals)[:-1])]
+                whole = encoder.with_special_tokens(part)
+                ids, totals = encoder.encode(pc.if_else(whole, "", part) if any(whole) else part)
+                found = [x.tobytes() for x in np.split(ids, np.cumsum(totals)[:-1])]
+                for at in np.flatnonzero(whole):
+                    ids = encoder.tokenizer.encode(part[int(at)].as_py(), add_special_tokens=False).ids
+                    found[at] = np.array([*ids, END_ID], np.int32).tobytes()
+                values += found
             yield pa.array(values, pa.binary())
 
     return encode(text)
@@ -263,9 +278,15 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_path: str) -> None
                 [pa.array(totals), pa.array(bits, pa.binary()), pa.array(marks, pa.list_(pa.int64()))],
                 names=["n_tokens", "bits", "marks"])
 
-    (ids.select("doc_id", pack("ids").alias("packed")).select("doc_id", "packed.*")
-     .repartitionByRange("doc_id").sortWithinPartitions("doc_id")
-     .withColumn("part", F.spark_partition_id()).write.parquet(f"{folder}/docs"))
+    # Ranges of doc_id follow from that column alone, so every document is packed once.
+    files = int(table[:, 1].sum()) // FILE_IDS + spark.sparkContext.defaultParallelism
+    limits = sorted(set(ids.approxQuantile("doc_id", [i / files for i in range(1, files)], 0.1 / files)))
+    part = F.coalesce(F.aggregate(F.lit([int(x) for x in limits]).cast("array<long>"), F.lit(0),
+                                  lambda n, limit: n + (limit <= F.col("doc_id")).cast("int")), F.lit(0))
+    before = Window.partitionBy("part").orderBy("doc_id", "n_tokens").rowsBetween(Window.unboundedPreceding, -1)
+    (ids.select("doc_id", part.alias("part"), pack("ids").alias("packed")).select("part", "doc_id", "packed.*")
+     .repartitionById(len(limits) + 1, "part")
+     .withColumn("before", F.coalesce(F.sum("n_tokens").over(before), F.lit(0))).write.parquet(f"{folder}/docs"))
 
 
 def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -291,8 +312,6 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     parts = docs.groupBy("part").agg(F.sum("n_tokens").alias("held"))
     ahead = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     bases = parts.select("part", F.coalesce(F.sum("held").over(ahead), F.lit(0)).alias("base"))
-    before = Window.partitionBy("part").orderBy("doc_id", "n_tokens").rowsBetween(Window.unboundedPreceding, -1)
-    return (docs.select("part", "doc_id", "n_tokens", unpack("n_tokens", "bits", "marks").alias("ids"))
-            .join(F.broadcast(bases), "part")
-            .withColumn("start", F.col("base") + F.coalesce(F.sum("n_tokens").over(before), F.lit(0)))
-            .select("doc_id", "start", "n_tokens", "ids"))
+    return (docs.join(F.broadcast(bases), "part")
+            .select("doc_id", (F.col("base") + F.col("before")).alias("start"), "n_tokens",
+                    unpack("n_tokens", "bits", "marks").alias("ids")))

@@ -11,6 +11,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from postsearch.llm import (benchmark_scan, content_sort, cross_parsing, jobs, license_rules,
                             pseudo_likelihood, reshard, segment_sampling, token_files)
@@ -111,16 +112,24 @@ def test_benchmark_passages(spark):
 
 
 def test_token_files_round_trip(spark, folder, tokenizer_path):
-    docs = table(spark).repartition(3)
+    # The name of a special token is that token wherever it stands.
+    texts = [*TEXTS, "a <|endoftext|> b", "x<|endoftext|>", "<|endoftext |>", "<|endoftext|>" * 2]
+    docs = table(spark, texts).repartition(3)
     token_files.write_token_files(docs, folder, tokenizer_path)
-    tokenizer = token_files.piece_encoder(tokenizer_path).tokenizer
+    tokenizer = Tokenizer.from_file(tokenizer_path)
     found = {r["doc_id"]: r for r in token_files.read_token_files(spark, folder).collect()}
     start = 0
-    for i, text in enumerate(TEXTS):
+    for i, text in enumerate(texts):
         ids = tokenizer.encode(text or "", add_special_tokens=False).ids + [2]
         assert np.frombuffer(found[i]["ids"], "<u4").tolist() == ids
         assert (found[i]["start"], found[i]["n_tokens"]) == (start, len(ids))
         start += len(ids)
+    again = docs.where("doc_id < 3").union(docs.where("doc_id < 3")).union(docs.where("doc_id = 4").withColumn(
+        "doc_id", F.lit(None).cast("long")))
+    token_files.write_token_files(again, folder + "-again", tokenizer_path)
+    rows = sorted(token_files.read_token_files(spark, folder + "-again").collect(), key=lambda r: r["start"])
+    assert [r["doc_id"] for r in rows] == [None, 0, 0, 1, 1, 2, 2]
+    assert [r["start"] for r in rows] == [sum(r["n_tokens"] for r in rows[:at]) for at in range(7)]
     token_files.write_token_files(docs.limit(0), folder + "-empty", tokenizer_path)
     assert token_files.read_token_files(spark, folder + "-empty").count() == 0
 
@@ -340,7 +349,7 @@ def test_samples_follow_the_probabilities():
 
 def test_crc_of_ids(spark, tmp_path, tokenizer_path):
     table(spark, ["a b", None]).write.parquet(str(tmp_path / "documents.parquet"))
-    tokenizer = token_files.piece_encoder(tokenizer_path).tokenizer
+    tokenizer = Tokenizer.from_file(tokenizer_path)
     ids = tokenizer.encode("a b", add_special_tokens=False).ids + [2]
     rows = {r["doc_id"]: r for r in jobs.token_files_job(spark, str(tmp_path)).collect()}
     assert rows[0]["ids_crc32"] == zlib.crc32(np.array(ids, "<u4").tobytes())
