@@ -282,10 +282,12 @@ def sampled_segmentations(text: Column, key: Column, model: bytes, samples: int
             done, columns, sizes, restores = 0, ([], [], [], []), [], []
             for part in text_slices(batch, SLICE_BYTES):
                 # Smaller integers, as a batch keeps all its samples until it is complete.
-                for text, found in zip(part, sample_texts(part, keys[done:done + len(part)], vocabulary, samples)):
+                drawn = sample_texts(part, keys[done:done + len(part)], vocabulary, samples)
+                again = vocabulary.processor.decode([one[0].tolist() for found in drawn for one in found], num_threads=1)
+                texts = np.repeat(np.array(part.to_pylist(), dtype=object), [len(found) for found in drawn])
+                restores.extend(map(str.__eq__, again, texts))
+                for found in drawn:
                     sizes.append(len(found))
-                    whole = text.as_py()
-                    restores.extend(vocabulary.processor.decode(one[0].tolist()) == whole for one in found)
                     for column, values in zip(columns, zip(*found)):
                         column.extend(values)
                 done += len(part)

@@ -255,6 +255,35 @@ you may not use this file except in compliance with the License."""),
 ]
 
 
+NOTICES += [
+    ("AGPL-3.0-or-later", GPL.replace("General", "Affero General") + "either version 3 of the License, or\n(at your option) any later version."),
+    ("LGPL-3.0-or-later", GPL.replace("General", "Lesser General") + "either version 3 of the License, or (at your option) any later version."),
+    ("LGPL-2.1-or-later", GPL.replace("General", "Lesser General").replace("Foundation, ", "Foundation; ")
+     + "either\nversion 2.1 of the License, or (at your option) any later version."),
+    ("GPL-2.0-or-later", GPL.replace("Foundation, ", "Foundation; ") + "either version 2\nof the License, or (at your option) any later version."),
+    ("GPL-2.0-only", GPL.replace("Foundation, ", "Foundation; ") + "version 2 of the License."),
+    ("MPL-2.0", """This Source Code Form is subject to the terms of the Mozilla Public
+License, v. 2.0. If a copy of the MPL was not distributed with this
+file, You can obtain one at https://mozilla.org/MPL/2.0/."""),
+    ("ISC", """Permission to use, copy, modify, and/or distribute this software for any
+purpose with or without fee is hereby granted, provided that the above
+copyright notice and this permission notice appear in all copies."""),
+    ("CC0-1.0", """To the extent possible under law, the author(s) have dedicated all copyright
+and related and neighboring rights to this software to the public domain
+worldwide. This software is distributed without any warranty."""),
+    ("CC-BY-SA-4.0", "This work is licensed under CC BY-SA 4.0."),
+]
+
+
+def test_every_licence_of_a_text_is_found(spark):
+    by_name = dict(NOTICES)
+    texts = [["CC-BY-4.0", "CC-BY-NC-4.0"], ["BSD-3-Clause"], ["BSD-3-Clause", "BSD-2-Clause"], ["BSD-2-Clause", "BSD-3-Clause"],
+             ["GPL-3.0-or-later", "MIT", "GPL-2.0-only"], ["MIT", "ISC", "MIT"]]
+    docs = table(spark, ["\n\n".join(by_name[name] for name in names) for names in texts])
+    found = sorted((r["doc_id"], r["licence"]) for r in license_rules.licences_of(docs.union(docs)).collect())
+    assert found == sorted(2 * [(i, name) for i, names in enumerate(texts) for name in set(names)])
+
+
 def test_official_licence_notices(spark):
     found = [(r["doc_id"], r["licence"]) for r in license_rules.licences_of(table(spark, [text for _, text in NOTICES])).collect()]
     assert sorted(found) == [(i, licence) for i, (licence, _) in enumerate(NOTICES)]
