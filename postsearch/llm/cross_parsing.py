@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postsearch.llm.shingles import text_slices
+from postsearch.llm.worker_memory import tidy
 
 #: Characters of labelled text learned per language, and taken from one document.
 LEARN_CHARS, CHARS_PER_DOC = 40_000, 400
@@ -186,6 +187,7 @@ def language_of(text: Column, docs: DataFrame, model: LanguageModel) -> Column:
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     @F.arrow_udf("struct<lang:string,score:double>")
+    @tidy
     def predict(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             names, scores = [], []

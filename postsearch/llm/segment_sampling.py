@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from postsearch.llm.shingles import mix, text_slices
 from postsearch.llm.spaced_words import spaced_words
+from postsearch.llm.worker_memory import tidy
 
 SPACE = "▁"
 LONGEST_PIECE = 64
@@ -275,6 +276,7 @@ def sampled_segmentations(text: Column, key: Column, model: bytes, samples: int
     task changes nothing. As in the vocabulary, U+2581 in a text stands for a space.
     """
     @F.arrow_udf(SAMPLE)
+    @tidy
     def draw(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         vocabulary = known_vocabulary(model)
         for batch, row_keys in batches:

@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from postsearch.llm.shingles import mix, shingle_sets, text_slices
+from postsearch.llm.worker_memory import tidy
 from postsearch.operators.graph import connected_components
 from postsearch.session import ensure_checkpoint_dir, new_work_dir
 
@@ -34,7 +35,7 @@ from postsearch.session import ensure_checkpoint_dir, new_work_dir
 BLOCK = 700
 #: Hash seeds of the orders that each pair is checked under.
 ORDERS = (1, 2)
-COLUMNS = 4_096
+COLUMNS = 1_024
 #: Up to this many document ids (16 bytes each) are broadcast instead of shuffling texts.
 BROADCAST_IDS = 4_000_000
 
@@ -56,6 +57,7 @@ def _portions(rows: DataFrame, size: int, parts: int) -> DataFrame:
     """
     schema = "batch long, part int, bucket int, ids array<long>, counts array<int>, held array<int>, hashes binary"
 
+    @tidy
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
         batch_id = TaskContext.get().partitionId() << 32
@@ -141,6 +143,7 @@ def shared_counts(docs: DataFrame, size: int) -> DataFrame:
 def _sets(docs: DataFrame, size: int) -> DataFrame:
     """``doc_id``, the shingle set of its text and a 128-bit key of that set."""
 
+    @tidy
     def make(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             done = 0
