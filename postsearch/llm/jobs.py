@@ -11,6 +11,7 @@ import string
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from postsearch.llm import (benchmark_scan, content_sort, cross_parsing, license_rules, merkle_log, mixing,
                             personal_data, pseudo_likelihood, reshard, segment_sampling, shingle_join,
@@ -57,12 +58,18 @@ def benchmark_passages_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def pseudo_likelihood_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    """How well each document's words can be told from their neighbours."""
-    docs = read_documents(spark, base_dir)
-    network = pseudo_likelihood.train_network(docs)
-    return (docs.select("doc_id", pseudo_likelihood.scored(F.col("text"), docs, network).alias("found"))
-            .select("doc_id", "found.log_prob", "found.n_words",
-                    F.try_divide("found.log_prob", "found.n_words").alias("per_word")))
+    """How well each document's tokens can be told from their neighbours.
+
+    The vocabulary is ``byte_bpe_50k.json`` in the folder that TOKENIZER_DIR names.
+    """
+    path, folder = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), new_work_dir(spark, "tokens")
+    (read_documents(spark, base_dir).select("doc_id", token_files.encoded_ids(F.col("text"), path).alias("ids"))
+     .write.option("compression", "zstd").parquet(folder))
+    tokens = spark.read.parquet(folder)
+    network = pseudo_likelihood.train_network(tokens, Tokenizer.from_file(path).get_vocab_size())
+    return (tokens.select("doc_id", pseudo_likelihood.scored(F.col("ids"), tokens, network).alias("found"))
+            .select("doc_id", "found.log_prob", "found.n_tokens",
+                    F.try_divide("found.log_prob", "found.n_tokens").alias("per_token")))
 
 
 def near_copies_job(spark: SparkSession, base_dir: str) -> DataFrame:

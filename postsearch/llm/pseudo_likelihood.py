@@ -1,9 +1,13 @@
 """Score documents by masked pseudo-likelihood.
 
-Every word is hidden in turn and predicted from the words on both sides. The
-log-probabilities of all words of a document, each given its neighbours, add up to
-its score. A Markov network predicts the class of the word, and the word follows
-from its share of the class. Both are counted over every word of every text.
+Every token is hidden in turn and predicted from the tokens on both sides. The
+log-probabilities of all tokens of a document, each given its neighbours, add up to
+its score. A small window network predicts the class of the token, a group of tokens
+about equally frequent; the token follows from its share of the class in the corpus.
+
+The network learns from every token of every text. Each task trains a copy on its own
+rows, and the copies are averaged after each round. Its size depends on the vocabulary
+alone, so what tasks exchange does not grow with their data.
 """
 
 from __future__ import annotations
@@ -13,164 +17,206 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from postsearch.llm.shingles import text_slices
-
-#: Words that are a class of their own; others form classes by their last two characters.
-FREQUENT, SHARED = 768, 255
-#: The class that stands beyond both ends of a text, and the number of all classes.
-EDGE = FREQUENT + SHARED
-SIZE = EDGE + 1
-#: How much the neighbours at distance 1 and 2 have to say.
-WEIGHTS = (0.8, 0.2)
-#: Each class is taken to be followed by so many words in their overall proportions.
-PRIOR = 5.0
-
-
-def distinct_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """(hash and ending number of each distinct word, number of every word in order,
-    words per text), words cut at ASCII white space."""
-    words = pc.ascii_split_whitespace(pc.ascii_lower(texts))
-    flat = words.flatten()
-    full = pc.not_equal(flat, "")
-    offsets = words.offsets.to_numpy()
-    present = np.concatenate([[0], np.cumsum(full.to_numpy(zero_copy_only=False))])
-    coded = flat.filter(full).dictionary_encode()
-    hashes = np.fromiter((xxhash.xxh3_64_intdigest(word.as_buffer()) for word in coded.dictionary),
-                         dtype=np.uint64, count=len(coded.dictionary))
-    ends = pc.utf8_slice_codeunits(coded.dictionary, -2).dictionary_encode()
-    numbers = np.array([sum(ord(c) * 31 ** i for i, c in enumerate(end)) % SHARED
-                        for end in ends.dictionary.to_pylist()], dtype=np.int64)
-    return (hashes, numbers[ends.indices.to_numpy(zero_copy_only=False)],
-            coded.indices.to_numpy(zero_copy_only=False), np.diff(present[offsets - offsets[0]]))
-
-
-def places(known: np.ndarray, wanted: np.ndarray) -> np.ndarray:
-    """Where each wanted value stands in the ascending ``known``; -1 if it does not."""
-    at = np.searchsorted(known, wanted)
-    found = np.append(known, known[:1])[at] == wanted if len(known) else np.zeros(len(wanted), dtype=bool)
-    return np.where(found, at % max(1, len(known)), -1)
-
-
-def word_classes(frequent: np.ndarray, hashes: np.ndarray, endings: np.ndarray) -> np.ndarray:
-    own = places(frequent, hashes)
-    return np.where(own >= 0, own, FREQUENT + endings)
-
-
-def windows(ids: np.ndarray, counts: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
-    """For each distance the classes to the left and to the right of every word."""
-    side = len(WEIGHTS)
-    doc = np.repeat(np.arange(len(counts)), counts)
-    padded = np.full(len(ids) + side * (len(counts) + 1), EDGE, dtype=np.int64)
-    at = np.arange(len(ids)) + side * (doc + 1)
-    padded[at] = ids
-    return [(padded[at - step], padded[at + step]) for step in range(1, side + 1)]
-
-
-class MarkovNetwork:
-    """How likely a word is between its neighbours.
-
-    ``follows`` holds, per distance, the chance of each class after each other one.
-    The chance of a class between two others is that of both steps, divided by
-    that of all ways to get from left to right (``between``). ``words`` are the hashes
-    of all words that occur more than once, in ascending order, with their ``counts``.
+from postsearch.llm.worker_memory import tidy
+
+#: Tokens on each side that a prediction sees.
+SIDE = 2
+#: Length of the vectors of tokens and classes.
+WIDTH = 32
+#: The most frequent tokens have an input vector of their own; all others share one.
+INPUTS = 4096
+#: The number that stands beyond both ends of a text.
+EDGE = INPUTS
+CLASSES = 128
+#: Tokens per training step, and the step size.
+STEP, RATE = 2048, 0.1
+#: Tokens of several documents laid out side by side.
+SLICE = 1 << 20
+
+
+class WindowNetwork:
+    """Predicts a token from SIDE tokens to its left and as many to its right.
+
+    ``parameters`` holds one row per input token, then one per place in the window,
+    then one per class. The vectors of the tokens around a gap, each scaled by its
+    place, are summed and squashed; their product with a class's row raises or lowers
+    its overall frequency. Untrained, the network predicts the overall frequencies.
     """
 
-    def __init__(self, words: np.ndarray, counts: np.ndarray, frequent: np.ndarray, pairs: np.ndarray):
-        self.words, self.counts, self.frequent, self.size = words, counts, frequent, SIZE
-        self.members = pairs[0].sum(axis=0)
-        overall = pairs[0].sum(axis=0) + 1.0
-        overall /= overall.sum()
-        self.follows, self.between = [], []
-        for seen in pairs:
-            chance = (seen + PRIOR * overall) / (seen.sum(axis=1, keepdims=True) + PRIOR)
-            self.follows.append(chance.astype(np.float32))
-            self.between.append((chance[:, :EDGE] @ chance[:EDGE]).astype(np.float32))
-
-    def chances(self, ids: np.ndarray, counts: np.ndarray) -> np.ndarray:
-        """The chance of the class of every word, given the words around it."""
-        total = np.zeros(len(ids))
-        for weight, follows, between, (left, right) in zip(WEIGHTS, self.follows, self.between, windows(ids, counts)):
-            total += weight * follows[left, ids].astype(np.float64) * follows[ids, right] / between[left, right]
-        return total
-
-    def shares(self, hashes: np.ndarray, ids: np.ndarray) -> np.ndarray:
-        """The share of each word in its class.
-
-        A word that is not in ``words`` occurs once or never. One occurrence is set
-        aside in each shared class for all words that never occur.
-        """
-        at = places(self.words, hashes)
-        seen = np.where(at >= 0, np.append(self.counts, 1)[at], 1)
-        return np.where(ids < FREQUENT, 1.0, seen / (self.members[ids] + 1))
-
-    def score(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """(summed conditional log-probability, number of words) per text."""
-        hashes, endings, word, counts = distinct_words(texts)
-        ids = word_classes(self.frequent, hashes, endings)
-        each = np.log(self.chances(ids[word], counts)) + np.log(self.shares(hashes, ids))[word]
-        doc = np.repeat(np.arange(len(counts)), counts)
-        return np.bincount(doc, weights=each, minlength=len(counts)), counts
-
-
-def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for texts in text_slices(batch.column(0)):
-            hashes, _, word, _ = distinct_words(texts)
-            yield pa.record_batch([pa.array(hashes.view(np.int64)),
-                                   pa.array(np.bincount(word, minlength=len(hashes)))], names=["word", "n"])
-
-
-def count_pairs(docs: DataFrame, frequent: np.ndarray) -> np.ndarray:
-    """How often each class follows each other one, at every distance, in all texts."""
-    shape = (len(WEIGHTS), SIZE, SIZE)
-
+    def __init__(self, counts: np.ndarray, seed: int = 1):
+        # One occurrence is set aside for all tokens together, so none is impossible.
+        smooth = counts + 1 / len(counts)
+        order = np.argsort(-counts, kind="stable")
+        self.inputs = np.empty(len(counts), dtype=np.int64)
+        self.inputs[order] = np.minimum(np.arange(len(counts)), INPUTS - 1)
+        mass = np.cumsum(np.sqrt(counts[order]))
+        steps = (mass - np.sqrt(counts[order])) * CLASSES // max(mass[-1], 1)
+        self.classes = np.empty(len(counts), dtype=np.int64)
+        self.classes[order] = np.unique(steps, return_inverse=True)[1]
+        held = np.bincount(self.classes, weights=smooth)
+        self.share = np.log(smooth / held[self.classes])
+        self.overall = np.log(held / held.sum()).astype(np.float32)
+        random = np.random.default_rng(seed)
+        self.parameters = np.concatenate([
+            random.normal(0, 0.3, (INPUTS + 1, WIDTH)), np.ones((2 * SIDE, WIDTH)),
+            np.zeros((len(held), WIDTH))]).astype(np.float32)
+
+    def parts(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Views of the input vectors, the scales of the places and the class vectors."""
+        return np.split(self.parameters, [INPUTS + 1, INPUTS + 1 + 2 * SIDE])
+
+    def hidden(self, around: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """(vectors of the tokens, what the network makes of each gap); the first and last
+        SIDE numbers of ``around`` are only seen, not predicted."""
+        vectors, places, _ = self.parts()
+        seen, n = vectors[around], len(around) - 2 * SIDE
+        return seen, np.tanh(sum(seen[at:at + n] * place for at, place in zip(OFFSETS, places)))
+
+    def class_chances(self, hidden: np.ndarray) -> np.ndarray:
+        """The chance of every class in every gap."""
+        chances = hidden @ self.parts()[2].T
+        chances += self.overall
+        chances -= chances.max(axis=1, keepdims=True)
+        np.exp(chances, out=chances)
+        chances /= chances.sum(axis=1, keepdims=True)
+        return chances
+
+    def learn(self, around: np.ndarray, classes: np.ndarray, squares: np.ndarray) -> None:
+        """One step of AdaGrad on the tokens in the middle of ``around``; a class of -1 marks
+        a place that holds no token. ``squares`` sums the squared gradients so far."""
+        vectors, places, outputs = self.parts()
+        seen, hidden = self.hidden(around)
+        n = len(classes)
+        error = self.class_chances(hidden)
+        error[np.arange(n), classes] -= 1
+        error[classes < 0] = 0
+        inner = (error @ outputs) * (1 - hidden * hidden)
+        gradient = np.zeros_like(seen)
+        for at, place in zip(OFFSETS, places):
+            gradient[at:at + n] += inner * place
+        order = np.argsort(around.astype(np.uint16), kind="stable")
+        tokens = around[order]
+        firsts = np.flatnonzero(np.diff(tokens, prepend=-1))
+        rows = np.concatenate([tokens[firsts], np.arange(INPUTS + 1, len(self.parameters))])
+        change = np.concatenate([np.add.reduceat(gradient[order], firsts),
+                                 [(inner * seen[at:at + n]).sum(axis=0) for at in OFFSETS], error.T @ hidden])
+        squares[rows] += change * change
+        self.parameters[rows] -= RATE * change / np.sqrt(squares[rows] + 1e-6)
+
+    def log_chances(self, ids: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        """The log-probability of every token, given those around it in its text."""
+        around, at = laid_out(self.inputs[ids], counts)
+        classes, found = self.classes[ids], np.empty(len(ids))
+        for start in range(0, len(ids), STEP):
+            part = at[start:start + STEP]
+            first, last = part[0], part[-1] + 1
+            chances = self.class_chances(self.hidden(around[first - SIDE:last + SIDE])[1])
+            found[start:start + STEP] = chances[part - first, classes[start:start + STEP]]
+        return np.log(np.maximum(found, 1e-30)) + self.share[ids]
+
+
+#: Where the tokens around a gap begin, relative to SIDE tokens before it.
+OFFSETS = [at for at in range(2 * SIDE + 1) if at != SIDE]
+
+
+def laid_out(inputs: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(all texts in a row with SIDE edges before, between and after them, place of each token)."""
+    at = np.arange(len(inputs)) + SIDE * (np.repeat(np.arange(len(counts)), counts) + 1)
+    around = np.full(len(inputs) + SIDE * (len(counts) + 1), EDGE, dtype=np.int64)
+    around[at] = inputs
+    return around, at
+
+
+def token_slices(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """(ids, ids per text) of runs of texts of about SLICE tokens. A text is packed 32-bit
+    integers with an end mark, which is left out; a null has no tokens."""
+    counts = pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False).astype(np.int64) // 4
+    ends, start = np.cumsum(counts), 0
+    while start < len(texts):
+        before = ends[start - 1] if start else 0
+        stop = max(start + 1, int(np.searchsorted(ends, before + SLICE, side="right")))
+        part = [np.frombuffer(x.as_buffer(), np.int32)[:-1] for x in texts.slice(start, stop - start) if x.is_valid]
+        yield np.concatenate([np.zeros(0, np.int32), *part]), np.maximum(counts[start:stop] - 1, 0)
+        start = stop
+
+
+def count_tokens(tokens: DataFrame, vocabulary: int) -> np.ndarray:
+    """How often every id below ``vocabulary`` occurs in all texts."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen = np.zeros(shape, dtype=np.int64)
+        total = np.zeros(vocabulary, dtype=np.int64)
         for batch in batches:
-            for texts in text_slices(batch.column(0)):
-                hashes, endings, word, counts = distinct_words(texts)
-                ids = word_classes(frequent, hashes, endings)[word]
-                for table, (left, right) in zip(seen, windows(ids, counts)):
-                    np.add.at(table.reshape(-1), left * SIZE + ids, 1)
-                    last = right == EDGE
-                    np.add.at(table.reshape(-1), ids[last] * SIZE + EDGE, 1)
-        found = np.flatnonzero(seen)
-        for start in range(0, len(found), 100_000):
-            part = found[start:start + 100_000]
-            yield pa.record_batch([pa.array(part), pa.array(seen.reshape(-1)[part])], names=["pair", "n"])
-
-    total = (docs.select("text").mapInArrow(count, "pair long, n long")
-             .groupBy("pair").agg(F.sum("n").alias("n")).toArrow())
-    pairs = np.zeros(shape)
-    pairs.reshape(-1)[total["pair"].to_numpy()] = total["n"].to_numpy()
-    return pairs
-
-
-def train_network(docs: DataFrame) -> MarkovNetwork:
-    """Count the words of all documents, then which classes of words stand together."""
-    counted = (docs.select("text").mapInArrow(count_words, "word long, n long")
-               .groupBy("word").agg(F.sum("n").alias("n")).where("n > 1").toArrow())
-    words, counts = counted["word"].to_numpy().view(np.uint64), counted["n"].to_numpy()
-    order = np.argsort(words)
-    words, counts = words[order], counts[order]
-    frequent = np.sort(words[np.argsort(-counts, kind="stable")[:FREQUENT]])
-    return MarkovNetwork(words, counts, frequent, count_pairs(docs, frequent))
-
-
-def scored(text: Column, docs: DataFrame, network: MarkovNetwork) -> Column:
-    """A struct (log_prob, n_words) for every text; 0 and 0 for one without words."""
-    shared = docs.sparkSession.sparkContext.broadcast(network)
-
-    @F.arrow_udf("struct<log_prob:double,n_words:long>")
+            for ids, _ in token_slices(batch.column(0)):
+                total += np.bincount(ids, minlength=vocabulary)
+        seen = np.flatnonzero(total)
+        yield pa.record_batch([pa.array(seen), pa.array(total[seen])], names=["id", "n"])
+
+    found = (tokens.select("ids").mapInArrow(count, "id long, n long").groupBy("id").agg(F.sum("n").alias("n")).toArrow())
+    counts = np.zeros(vocabulary, dtype=np.int64)
+    counts[found["id"].to_numpy()] = found["n"].to_numpy()
+    return counts
+
+
+def train_network(tokens: DataFrame, vocabulary: int, rounds: int = 1) -> WindowNetwork:
+    """Train a network on the column ``ids`` of all rows, ``rounds`` times.
+
+    ``ids`` holds packed 32-bit integers below ``vocabulary`` and an end mark, as
+    :func:`postsearch.llm.token_files.encoded_ids` gives them. Nulls and empty texts teach
+    nothing, repeated rows count each time, other columns are ignored, and without any
+    token the network finds all tokens equally likely.
+    """
+    network = WindowNetwork(count_tokens(tokens, vocabulary))
+    for _ in range(rounds):
+        shared = tokens.sparkSession.sparkContext.broadcast(network)
+
+        @tidy
+        def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            own = WindowNetwork.__new__(WindowNetwork)
+            own.__dict__.update(shared.value.__dict__, parameters=shared.value.parameters.copy())
+            squares, times = np.zeros_like(own.parameters), np.zeros(len(own.parameters), dtype=np.int64)
+            for batch in batches:
+                for ids, counts in token_slices(batch.column(0)):
+                    around, at = laid_out(own.inputs[ids], counts)
+                    classes = np.full(len(around), -1)
+                    classes[at] = own.classes[ids]
+                    for start in range(SIDE, len(around) - SIDE, STEP):
+                        stop = min(start + STEP, len(around) - SIDE)
+                        own.learn(around[start - SIDE:stop + SIDE], classes[start:stop], squares)
+                    times[:EDGE + 1] += np.bincount(around, minlength=EDGE + 1) * (len(ids) > 0)
+                    times[EDGE + 1:] += len(ids)
+            rows = np.flatnonzero(times)
+            yield pa.record_batch([pa.array(rows), pa.array(times[rows]), *own.parameters[rows].T],
+                                  names=["row", "times", *columns])
+
+        columns = [f"w{i}" for i in range(WIDTH)]
+        schema = ", ".join(["row long, times long", *[f"{name} float" for name in columns]])
+        # A copy weighs as much as it has seen of what the row stands for.
+        mean = [(F.sum(F.col(name) * F.col("times")) / F.sum("times")).alias(name) for name in columns]
+        found = tokens.select("ids").mapInArrow(train, schema).groupBy("row").agg(*mean).toArrow()
+        network.parameters = network.parameters.copy()
+        network.parameters[found["row"].to_numpy()] = np.stack([found[name].to_numpy() for name in columns], axis=1)
+    return network
+
+
+def scored(ids: Column, tokens: DataFrame, network: WindowNetwork) -> Column:
+    """A struct (log_prob, n_tokens) for every text; 0 and 0 for a null or one without tokens.
+
+    ``ids`` is a column of ``tokens`` as :func:`train_network` takes it. Each row is scored
+    by itself, so repeated rows get equal scores, and whole texts count, however long.
+    """
+    shared = tokens.sparkSession.sparkContext.broadcast(network)
+
+    @F.arrow_udf("struct<log_prob:double,n_tokens:long>")
     def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            parts = [shared.value.score(part) for part in text_slices(batch)]
-            sums, counts = (np.concatenate([np.zeros(0), *column]) for column in (zip(*parts) if parts else ((), ())))
-            yield pa.StructArray.from_arrays([pa.array(sums), pa.array(counts.astype(np.int64))],
-                                             names=["log_prob", "n_words"])
-
-    return score(text)
+            sums, sizes = [np.zeros(0)], [np.zeros(0, dtype=np.int64)]
+            for found, counts in token_slices(batch):
+                doc = np.repeat(np.arange(len(counts)), counts)
+                sums.append(np.bincount(doc, weights=shared.value.log_chances(found, counts), minlength=len(counts)))
+                sizes.append(counts)
+            yield pa.StructArray.from_arrays([pa.array(np.concatenate(sums)), pa.array(np.concatenate(sizes))],
+                                             names=["log_prob", "n_tokens"])
+
+    return score(ids)

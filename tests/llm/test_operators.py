@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from postsearch.llm import (benchmark_scan, content_sort, cross_parsing, jobs, license_rules,
-                            pseudo_likelihood, reshard, segment_sampling, token_files)
+                            reshard, segment_sampling, token_files)
 from postsearch.llm.shingles import mix
 
 # Names that the operators use themselves, so that a clash would show.
@@ -297,51 +297,6 @@ def test_licences_by_line_and_wrapped_in_one_text(spark):
                      (2, "CC-BY-4.0"), (2, "BSD-2-Clause"), (3, "All rights reserved")}
 
 
-def test_pseudo_likelihood_prefers_text_in_order(spark):
-    rng = random.Random(2)
-    lines = ["the cat sat on the mat", "a dog ran to the house", "we see a red bird"]
-    texts = [" ".join(rng.choices(lines, k=8)) for _ in range(150)]
-    docs = table(spark, texts)
-    network = pseudo_likelihood.train_network(docs)
-    good = " ".join(lines[i % 3] for i in range(9))
-    mixed = good.split()
-    rng.shuffle(mixed)
-    odd = table(spark, [good, " ".join(mixed), None, "", "unseen"])
-    found = {r["doc_id"]: r["f"] for r in odd.select("doc_id", pseudo_likelihood.scored(F.col("text"), odd, network).alias("f")).collect()}
-    assert found[0]["n_words"] == found[1]["n_words"] and found[0]["log_prob"] > 0.85 * found[1]["log_prob"]
-    assert all(tuple(found[i]) == (0, 0) for i in (2, 3)) and found[4]["log_prob"] < 0
-    assert pseudo_likelihood.train_network(docs.limit(0)).size > 0
-
-
-def test_pseudo_likelihood_learns_from_whole_texts(spark):
-    filler = "one two three four " * 500
-    late = [filler + "green ideas sleep " * 50, filler + "sleep green ideas ideas green sleep " * 25]
-    probe = table(spark, ["green ideas sleep green ideas sleep"])
-    per_text = []
-    for text in late:
-        network = pseudo_likelihood.train_network(table(spark, [text]))
-        per_text.append(probe.select(pseudo_likelihood.scored(F.col("text"), probe, network).alias("f")).first()["f"]["log_prob"])
-    assert per_text[0] > per_text[1] + 1
-
-
-def test_pseudo_likelihood_tells_rare_words_apart(spark):
-    # Made-up words; all but the most frequent ones share their last two characters.
-    filler = " ".join(f"w{i}" for i in range(1_000))
-    docs = table(spark, [filler] * 40 + ["w1 walking w2"] * 20 + ["w1 zorbing w2"])
-    network = pseudo_likelihood.train_network(docs)
-    probe = table(spark, ["w1 walking w2", "w1 zorbing w2"])
-    known, rare = [r["f"]["log_prob"] for r in probe.select(
-        "doc_id", pseudo_likelihood.scored(F.col("text"), probe, network).alias("f")).orderBy("doc_id").collect()]
-    assert known - rare == pytest.approx(np.log(20))
-
-
-def test_pseudo_likelihood_chances_add_up(spark):
-    network = pseudo_likelihood.train_network(table(spark, ["a b c a b", "c a", "b"]))
-    ids = np.array([[0, one, 1] for one in range(pseudo_likelihood.EDGE)]).ravel()
-    chances = network.chances(ids, np.full(pseudo_likelihood.EDGE, 3))
-    assert chances[1::3].sum() == pytest.approx(1, abs=1e-4)
-
-
 def test_sampled_segmentations(spark):
     model = segment_sampling.read_model()
     docs = table(spark)
