@@ -33,6 +33,8 @@ EDGE = INPUTS
 CLASSES = 128
 #: Tokens per training step, and the step size.
 STEP, RATE = 2048, 0.1
+#: The largest number in a class's row; it keeps the exponentials within 32-bit range.
+LIMIT = 2.0
 #: Tokens of several documents laid out side by side.
 SLICE = 1 << 20
 
@@ -58,7 +60,7 @@ class WindowNetwork:
         self.classes[order] = np.unique(steps, return_inverse=True)[1]
         held = np.bincount(self.classes, weights=smooth)
         self.share = np.log(smooth / held[self.classes])
-        self.overall = np.log(held / held.sum()).astype(np.float32)
+        self.overall = (held / held.sum()).astype(np.float32)
         random = np.random.default_rng(seed)
         self.parameters = np.concatenate([
             random.normal(0, 0.3, (INPUTS + 1, WIDTH)), np.ones((2 * SIDE, WIDTH)),
@@ -72,17 +74,19 @@ class WindowNetwork:
         """(vectors of the tokens, what the network makes of each gap); the first and last
         SIDE numbers of ``around`` are only seen, not predicted."""
         vectors, places, _ = self.parts()
-        seen, n = vectors[around], len(around) - 2 * SIDE
-        return seen, np.tanh(sum(seen[at:at + n] * place for at, place in zip(OFFSETS, places)))
-
-    def class_chances(self, hidden: np.ndarray) -> np.ndarray:
-        """The chance of every class in every gap."""
-        chances = hidden @ self.parts()[2].T
-        chances += self.overall
-        chances -= chances.max(axis=1, keepdims=True)
-        np.exp(chances, out=chances)
-        chances /= chances.sum(axis=1, keepdims=True)
-        return chances
+        seen, n = vectors.take(around, axis=0), len(around) - 2 * SIDE
+        summed = seen[OFFSETS[0]:OFFSETS[0] + n] * places[0]
+        scaled = np.empty_like(summed)
+        for at, place in zip(OFFSETS[1:], places[1:]):
+            summed += np.multiply(seen[at:at + n], place, out=scaled)
+        return seen, np.tanh(summed, out=summed)
+
+    def class_weights(self, hidden: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """(how much more than usual each class is expected in every gap, their mean). A class's
+        chance is its overall frequency times its weight, divided by the mean."""
+        weights = hidden @ self.parts()[2].T
+        np.exp(weights, out=weights)
+        return weights, weights @ self.overall
 
     def learn(self, around: np.ndarray, classes: np.ndarray, squares: np.ndarray) -> None:
         """One step of AdaGrad on the tokens in the middle of ``around``; a class of -1 marks
@@ -90,32 +94,39 @@ class WindowNetwork:
         vectors, places, outputs = self.parts()
         seen, hidden = self.hidden(around)
         n = len(classes)
-        error = self.class_chances(hidden)
-        error[np.arange(n), classes] -= 1
-        error[classes < 0] = 0
-        inner = (error @ outputs) * (1 - hidden * hidden)
-        gradient = np.zeros_like(seen)
+        # The error of a chance is weight * overall / mean, less 1 for the true class. Both
+        # factors are applied to the small products instead of to every weight.
+        error, mean = self.class_weights(hidden)
+        error[np.arange(n), classes] -= mean / self.overall[classes]
+        scale = np.where(classes < 0, 0, 1 / mean).astype(np.float32)[:, None]
+        inner = error @ (outputs * self.overall[:, None])
+        inner *= scale
+        inner *= 1 - hidden * hidden
+        gradient, scaled = np.zeros_like(seen), np.empty_like(inner)
         for at, place in zip(OFFSETS, places):
-            gradient[at:at + n] += inner * place
+            gradient[at:at + n] += np.multiply(inner, place, out=scaled)
         order = np.argsort(around.astype(np.uint16), kind="stable")
         tokens = around[order]
         firsts = np.flatnonzero(np.diff(tokens, prepend=-1))
         rows = np.concatenate([tokens[firsts], np.arange(INPUTS + 1, len(self.parameters))])
-        change = np.concatenate([np.add.reduceat(gradient[order], firsts),
-                                 [(inner * seen[at:at + n]).sum(axis=0) for at in OFFSETS], error.T @ hidden])
-        squares[rows] += change * change
-        self.parameters[rows] -= RATE * change / np.sqrt(squares[rows] + 1e-6)
+        change = np.concatenate([np.add.reduceat(gradient.take(order, axis=0), firsts),
+                                 [np.einsum("ij,ij->j", inner, seen[at:at + n]) for at in OFFSETS],
+                                 ((hidden * scale).T @ error).T * self.overall[:, None]])
+        total = squares[rows] + change * change
+        squares[rows] = total
+        self.parameters[rows] -= RATE * change / np.sqrt(total + 1e-6)
+        np.clip(outputs, -LIMIT, LIMIT, out=outputs)
 
     def log_chances(self, ids: np.ndarray, counts: np.ndarray) -> np.ndarray:
         """The log-probability of every token, given those around it in its text."""
         around, at = laid_out(self.inputs[ids], counts)
         classes, found = self.classes[ids], np.empty(len(ids))
         for start in range(0, len(ids), STEP):
-            part = at[start:start + STEP]
+            part, true = at[start:start + STEP], classes[start:start + STEP]
             first, last = part[0], part[-1] + 1
-            chances = self.class_chances(self.hidden(around[first - SIDE:last + SIDE])[1])
-            found[start:start + STEP] = chances[part - first, classes[start:start + STEP]]
-        return np.log(np.maximum(found, 1e-30)) + self.share[ids]
+            weights, mean = self.class_weights(self.hidden(around[first - SIDE:last + SIDE])[1])
+            found[start:start + STEP] = weights[part - first, true] * self.overall[true] / mean[part - first]
+        return np.log(found) + self.share[ids]
 
 
 #: Where the tokens around a gap begin, relative to SIDE tokens before it.

@@ -49,7 +49,7 @@ def test_scores_agree_with_plain_loops(spark, trained):
             for place, step in zip(places, (-2, -1, 1, 2)):
                 inside = 0 <= at + step < len(text)
                 summed += place * vectors[trained.inputs[text[at + step]] if inside else scoring.EDGE]
-            weights = [math.exp(float(np.tanh(summed) @ out) + base) for out, base in zip(outputs, trained.overall)]
+            weights = [math.exp(np.tanh(summed) @ out) * usual for out, usual in zip(outputs, trained.overall)]
             total += math.log(weights[trained.classes[token]] / sum(weights)) + trained.share[token]
         return total
 
