@@ -16,7 +16,7 @@ from postsearch.operators import approx, drilldown, entities, graph, history, in
 from postsearch.operators.requests import invalid_requests, validate_requests
 from postsearch.operators.search import (
     filter_keyword, filter_time_range, filter_user_name, global_rank, sort_order, top_k)
-from postsearch.plans import batch_search, layout, post_table, saved_results
+from postsearch.plans import batch_search, layout, lookups, post_table, saved_results
 from postsearch.plans.cards import result_cards, timeline_without_self
 from postsearch.plans.ingest import ingest_lines
 from postsearch.functions.timestamps import parse_feed_timestamp
@@ -661,6 +661,15 @@ def refresh_saved_results_job(spark: SparkSession, base_dir: str, limit: int = 1
     return saved_results.compare_results(saved, before, after)
 
 
+def refresh_search_tables_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Import the capture files, bring the lookup tables up to date and report every day
+    that received posts."""
+    root = _new_store(spark, base_dir)
+    before = lookups.refresh_lookups(spark, root)
+    post_table.import_files(spark, root, _load(spark, base_dir, "feed_lines"))
+    return lookups.changed_days(before, lookups.refresh_lookups(spark, root))
+
+
 # ---------------------------------------------------------------- analyses
 
 def search_by_relevance_job(spark: SparkSession, base_dir: str, limit: int = 100) -> DataFrame:

@@ -31,18 +31,29 @@ def write_search_tables(tweets: DataFrame, users: DataFrame, out_dir: str,
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     paths = {"posts": f"{out_dir}/posts", "profiles": f"{out_dir}/profiles",
              "hashtags": f"{out_dir}/hashtags", "tag_days": f"{out_dir}/tag_days"}
-    (tweets.select(*TWEET_COLUMNS).withColumn("day", F.to_date("created_at"))
-     .repartitionByRange(n, "day", "created_at")
-     .write.mode("errorifexists").partitionBy("day").parquet(paths["posts"]))
+    rows_by_day(tweets, n).write.mode("errorifexists").partitionBy("day").parquet(paths["posts"])
     users.orderBy("name", "user_id").write.mode("errorifexists").parquet(paths["profiles"])
-    (extract_entities(tweets).filter(F.col("kind") == "hashtag")
-     .select(F.col("value").alias("tag"), "tweet_id")
-     .orderBy("tag", "tweet_id").write.mode("errorifexists").parquet(paths["hashtags"]))
-    (tweets.select(F.explode(hashtags(F.col("text"))).alias("tag"), F.to_date("created_at").alias("day")).distinct()
-     .orderBy("tag", "day").write.mode("errorifexists").parquet(paths["tag_days"]))
+    tagged_posts(tweets).orderBy("tag", "tweet_id").write.mode("errorifexists").parquet(paths["hashtags"])
+    days_of_tags(tweets).orderBy("tag", "day").write.mode("errorifexists").parquet(paths["tag_days"])
     return paths
 
 
+def rows_by_day(tweets: DataFrame, partitions: int) -> DataFrame:
+    """Posts with their UTC day, each task holding a contiguous slice of time."""
+    return (tweets.select(*TWEET_COLUMNS).withColumn("day", F.to_date("created_at"))
+            .repartitionByRange(partitions, "day", "created_at"))
+
+
+def tagged_posts(tweets: DataFrame) -> DataFrame:
+    """Distinct (tag, tweet_id) of posts with an id."""
+    return extract_entities(tweets).filter(F.col("kind") == "hashtag").select(F.col("value").alias("tag"), "tweet_id")
+
+
+def days_of_tags(tweets: DataFrame) -> DataFrame:
+    """Distinct (tag, day) of all posts."""
+    return tweets.select(F.explode(hashtags(F.col("text"))).alias("tag"), F.to_date("created_at").alias("day")).distinct()
+
+
 def read_posts_layout(spark: SparkSession, path: str) -> DataFrame:
     """The day-partitioned post table; filters on ``day`` prune folders."""
     schema = T.StructType(TWEET.fields + [T.StructField("day", T.DateType())])
