@@ -661,6 +661,13 @@ def refresh_saved_results_job(spark: SparkSession, base_dir: str, limit: int = 1
     return saved_results.compare_results(saved, before, after)
 
 
+def restore_cut_texts_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The post table after importing the capture files and completing texts that were cut off."""
+    root, lines = _new_store(spark, base_dir), _load(spark, base_dir, "feed_lines")
+    post_table.import_files(spark, root, lines)
+    return post_table.restore_texts(spark, root, lines).read("tweet", TWEET)
+
+
 def refresh_search_tables_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Import the capture files, bring the lookup tables up to date and report every day
     that received posts."""
