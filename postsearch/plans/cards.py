@@ -18,8 +18,11 @@ def timeline_without_self(timeline, text):
     """The timeline minus its first entry whose text equals the hit's text
     exactly (a NULL text equals nothing); other entries keep their order."""
     pos = F.coalesce(F.array_position(F.transform(timeline, lambda e: e["text"]), text),
-                     F.lit(0))
-    return F.filter(timeline, lambda e, i: (i + 1) != pos)
+                     F.lit(0)).cast("int")
+    # Two slices rather than a filter, which would look for the position again
+    # for every entry.
+    return F.concat(F.slice(timeline, 1, F.greatest(pos - 1, F.lit(0))),
+                    F.slice(timeline, pos + 1, F.size(timeline)))
 
 
 def result_cards(tweets: DataFrame, users: DataFrame, avatar_status: DataFrame,
