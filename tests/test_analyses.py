@@ -5,9 +5,11 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import pandas as pd
 import pytest
 
 from capture_lines import START, capture, line
+from postsearch.operators import relevance
 from postsearch.operators.entities import related_hashtags
 from postsearch.operators.history import profiles_at_post_time
 from postsearch.operators.ingest import screen_lines
@@ -93,3 +95,20 @@ def test_repost_spread(spark):
     users = spark.createDataFrame([(20, 100), (21, None), (22, 5), (99, 1000)], "user_id long, followers_count long")
     found = {r[0]: tuple(r)[1:] for r in repost_spread(posts, users).collect()}
     assert found == {1: (at(-5), 9, at(4000), at(8000), 1105), 2: (at(0), 2, at(0), at(7), 0)}
+
+
+def test_only_the_best_posts_leave_a_block(spark, tmp_path, monkeypatch):
+    # Made-up scores of one block: 100 posts hold word 1, every tenth also word 2.
+    postings = pd.DataFrame([(n, 1, 1.0) for n in range(100)] + [(n, 2, 0.5) for n in range(0, 100, 10)],
+                            columns=["post", "word_id", "gain"])
+    terms = pd.DataFrame([(7, 1), (8, 1), (8, 2), (9, 3)], columns=["search_id", "term"])
+    best = relevance._best_of_block(2)(postings, terms)
+    assert best.values.tolist() == [[7, 0, 1.0], [7, 1, 1.0], [8, 0, 1.5], [8, 10, 1.5]]
+
+    posts = spark.createDataFrame([(n % 50, "cat " * (n % 7) + "dog") for n in range(200)], "tweet_id long, text string")
+    keywords = spark.createDataFrame([("cat",), ("dog cat",)], "keyword string")
+    build_index(posts, str(tmp_path / "index"))
+    whole = most_relevant(spark, str(tmp_path / "index"), posts, keywords, 20).collect()
+    monkeypatch.setattr(relevance, "BLOCK_BITS", 3)
+    assert len(whole) == 40
+    assert sorted(most_relevant(spark, str(tmp_path / "index"), posts, keywords, 20).collect()) == sorted(whole)
