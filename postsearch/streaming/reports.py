@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from postsearch.functions.entities import hashtags
 from postsearch.operators import ingest
-from postsearch.plans.batch_search import distinct_searches, run_searches
+from postsearch.operators.standing import count_matches
 
 
 def hourly_tag_partials(posts: DataFrame) -> DataFrame:
@@ -62,15 +62,7 @@ def alert_partials(posts: DataFrame, requests: DataFrame) -> DataFrame:
     Matching follows batch search (keyword LIKE, time bounds, hashtag);
     ``username`` and the sort are ignored, so every match is kept.
     """
-    keyed, searches = distinct_searches(requests)
-    searches = (searches.withColumn("username", F.lit(None).cast("string"))
-                .withColumn("param_name", F.lit("retweet_count")))
-    hits = run_searches(posts, posts.sparkSession.createDataFrame(
-        [], "user_id bigint, name string, followers_count bigint, friends_count bigint, "
-            "favourites_count bigint"), searches, limit=None)
-    per_search = hits.groupBy("search_key").agg(
-        F.count(F.lit(1)).alias("matches"), F.min("created_at").alias("first_match"))
-    return keyed.join(per_search, "search_key").select("request_id", "matches", "first_match")
+    return count_matches(posts, requests)
 
 
 def search_alerts(partials: DataFrame) -> DataFrame:

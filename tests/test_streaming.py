@@ -2,11 +2,12 @@
 
 import datetime as dt
 import json
+import re
 from collections import Counter
 
 from pyspark.sql import functions as F
 
-from postsearch.operators import ingest
+from postsearch.operators import ingest, standing
 from postsearch.operators.profiles import upsert_profiles_by_event
 from postsearch.schemas import FEED_LINE, SEARCH_REQUEST, TWEET_COLUMNS, USER, USER_COLUMNS
 from postsearch.streaming import ingest as live
@@ -102,3 +103,25 @@ def test_stream_dedupe_and_trends(spark, tmp_path):
     got = sorted((r["rank"], r["tag"], r["posts"]) for r in trends.collect())
     assert got == [(1, "tag", 3), (2, "other", 1)]
     assert trends.select(F.col("window_start")).distinct().count() == 1
+
+
+def test_alerts_match_in_blocks(spark, monkeypatch):
+    # Made-up posts and requests: wildcards, tags in any case, bounds that touch or exclude.
+    monkeypatch.setattr(standing, "BLOCK", 4)
+    start = dt.datetime(2022, 9, 1)
+    texts = ["a cat #Pets", "cot", "100% cat", "ct", None, "", "a_b", "x\\y #pets #pets", "line\nca\nt"]
+    posts = [(n, start + dt.timedelta(hours=n), texts[n % len(texts)]) for n in range(40)]
+    asked = [(keyword, tag, low, high) for keyword in ("cat", "c_t", "c%t", "%", "", "_", "100%", "x\\y", "dog")
+             for tag in (None, "#PETS", "other") for low, high in ((0, 39), (5, 20), (9, 9), (20, 5))]
+    requests = [(n, start, keyword, tag, None, str(start + dt.timedelta(hours=low)), str(start + dt.timedelta(hours=high)),
+                 "retweet_count", "Descending") for n, (keyword, tag, low, high) in enumerate(asked)]
+    expected = set()
+    for n, (keyword, tag, low, high) in enumerate(asked):
+        like = re.compile("".join({"%": ".*", "_": "."}.get(c, re.escape(c)) for c in keyword), re.S)
+        hits = [at for i, at, text in posts if low <= i <= high and text is not None and like.search(text)
+                and (tag is None or tag.lower().strip("#") in re.findall(r"#(\w+)", text.lower()))]
+        if hits:
+            expected.add((n, len(hits), hits[0]))
+    found = standing.count_matches(spark.createDataFrame(posts, "tweet_id long, created_at timestamp, text string"),
+                                   spark.createDataFrame(requests, SEARCH_REQUEST))
+    assert set(map(tuple, found.collect())) == expected
