@@ -1,6 +1,8 @@
 import random
 import re
 
+from pyspark.sql import functions as F
+
 from postsearch.llm import shingle_join
 
 SCHEMA = "doc_id long, text string, n_shingles int, component_id string"
@@ -79,3 +81,12 @@ def test_empty_table_and_columns_kept(spark):
     kept = shingle_join.drop_near_copies(docs)
     assert kept.columns == docs.columns
     assert sorted(r["n_shingles"] for r in kept.collect()) == [5, 7, 8]
+
+
+def test_long_lists_of_ids_are_not_built_on_one_machine(spark, tmp_path):
+    # Above Spark's own limit for small files, so only a hint could broadcast it.
+    ids = spark.range(2_000_000).select((F.xxhash64("id")).alias("doc_id"))
+    docs = spark.range(10).withColumnRenamed("id", "doc_id")
+    joined = docs.join(shingle_join._joinable(ids, str(tmp_path / "ids")), "doc_id", "left_semi")
+    plan = joined._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
