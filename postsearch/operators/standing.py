@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import re
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -11,6 +9,7 @@ from pyspark.sql import functions as F
 
 from postsearch.functions.anchors import find_anchors, literal_anchor
 from postsearch.functions.entities import hashtags, normalize_tag
+from postsearch.functions.text import like_test
 from postsearch.operators.requests import validate_requests
 
 #: Posts matched with all requests in one task.
@@ -22,14 +21,6 @@ def _holders(keys: np.ndarray, posts: np.ndarray) -> dict:
     return pd.Series(posts).groupby(keys).apply(lambda s: np.sort(s.to_numpy())).to_dict() if len(keys) else {}
 
 
-def _like(keyword: str) -> re.Pattern | None:
-    """What a text must also fulfil when it holds the longest literal part of ``keyword``."""
-    inner = keyword.strip("%")
-    if not re.search("[%_]", inner):
-        return None
-    return re.compile("".join({"%": ".*", "_": "."}.get(c) or re.escape(c) for c in inner), re.DOTALL)
-
-
 def _count_in_block(posts: pd.DataFrame, requests: pd.DataFrame) -> pd.DataFrame:
     """Matches of every request in one block and the time of the first of them."""
     posts = posts.sort_values("time", ignore_index=True)
@@ -39,7 +30,7 @@ def _count_in_block(posts: pd.DataFrame, requests: pd.DataFrame) -> pd.DataFrame
     with_tag = _holders(tags.to_numpy(), tags.index.to_numpy())
     nothing, found = everything[:0], []
     for (anchor, keyword), same_keyword in requests.groupby(["anchor", "keyword"]):
-        at, like = with_anchor.get(anchor, nothing) if anchor else everything, _like(keyword)
+        at, like = with_anchor.get(anchor, nothing) if anchor else everything, like_test(keyword)
         if like is not None:
             at = at[[like.search(text) is not None for text in texts[at]]]
         if not len(at):
