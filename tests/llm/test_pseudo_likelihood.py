@@ -40,7 +40,7 @@ def trained(spark):
 
 def test_scores_agree_with_plain_loops(spark, trained):
     texts = [[3, 4, 5, 49, 0, 0, 7], [1], [], None, [3, 4, 5, 49, 0, 0, 7], [9, 8] * 3000]
-    vectors, places, outputs = (part.astype(float) for part in trained.parts())
+    vectors, places, outputs, tokens = (part.astype(float) for part in trained.parts())
 
     def plain(text):
         total = 0.0
@@ -50,7 +50,10 @@ def test_scores_agree_with_plain_loops(spark, trained):
                 inside = 0 <= at + step < len(text)
                 summed += place * vectors[trained.inputs[text[at + step]] if inside else scoring.EDGE]
             weights = [math.exp(np.tanh(summed) @ out) * usual for out, usual in zip(outputs, trained.overall)]
-            total += math.log(weights[trained.classes[token]] / sum(weights)) + trained.share[token]
+            same = [other for other in range(SIZE) if trained.classes[other] == trained.classes[token]]
+            shares = {other: math.exp(np.tanh(summed) @ tokens[trained.rank[other]]) * trained.share[trained.rank[other]]
+                      for other in same}
+            total += math.log(weights[trained.classes[token]] / sum(weights)) + math.log(shares[token] / sum(shares.values()))
         return total
 
     found = scores(table(spark, texts), trained)
@@ -72,6 +75,18 @@ def test_unseen_text_is_predicted_better_than_by_frequency(spark, trained):
     assert known > 0.5 * len(text) * math.log(1 / 40) > shuffled
 
 
+def test_neighbours_tell_tokens_of_one_class_apart(spark, monkeypatch):
+    monkeypatch.setattr(scoring, "CLASSES", 1)
+    monkeypatch.setattr(scoring, "CHUNK", scoring.STEP)
+    rng = random.Random(4)
+    network = scoring.train_network(table(spark, [sentences(rng, 400) for _ in range(200)]), SIZE, rounds=5)
+    assert len(set(network.classes[:40])) == 1
+    ids = np.array([[left, token, left + 2] for left in (5, 25) for token in range(SIZE)]).ravel()
+    near, far = np.exp(network.log_chances(ids, np.full(2 * SIZE, 3))[1::3]).reshape(2, SIZE)
+    assert near.sum() == pytest.approx(1, abs=1e-4) and far.sum() == pytest.approx(1, abs=1e-4)
+    assert near[6] > 2 * far[6] and far[26] > 2 * near[26]
+
+
 def test_gradient(trained):
     # AdaGrad's first step has the sign of the gradient, so compare signs with small changes.
     network = scoring.WindowNetwork.__new__(scoring.WindowNetwork)
